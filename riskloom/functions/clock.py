@@ -40,10 +40,9 @@ def utc_hour(time: Column | str, *, with_minutes: bool = False) -> Column:
     return F.floor(second / 60) / 60 if with_minutes else F.floor(second / 3600)
 
 
-def normalize_utc(wall_time: Column | str) -> Column:
+def normalize_utc(wall_time: Column) -> Column:
     """Read a ``timestamp_ntz`` value as a UTC instant."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_time))
+    return F.concat(wall_time.cast("string"), F.lit("Z")).cast("timestamp")
 
 
 def parse_instant(text: Column, *, offset_required: bool) -> Column:

@@ -6,11 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_CANONICAL = {
-    "ignoreNullFields": "false",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
-}
+EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
 
 def is_json(text: Column) -> Column:
@@ -53,4 +49,4 @@ def number_text(value: Column) -> Column:
 
 def canonical_json(fields: Iterable[Column]) -> Column:
     """A compact object of the fields in the given order, keeping nulls and UTC microseconds."""
-    return F.to_json(F.struct(*fields), _CANONICAL)
+    return F.to_json(F.struct(*fields), EXACT_TIMES | {"ignoreNullFields": "false"})

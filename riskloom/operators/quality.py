@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import utc_date
 from riskloom.functions.totals import count_each
-from riskloom.operators.skew import oversized_rows
+from riskloom.operators.skew import oversized_groups
 from riskloom.schemas import CURRENCIES, TRANSACTION_COLUMNS
 
 # Quarantine reasons. A row gets the first one that applies.
@@ -46,7 +46,7 @@ def rank_duplicates(transactions: DataFrame, order: Sequence[str] = COPY_ORDER)
         rank = F.row_number().over(Window.partitionBy("id", *group).orderBy(*order))
         return F.col("id").isNotNull() & (rank > 1)
 
-    if not oversized_rows(transactions, ["id"]):
+    if not oversized_groups(transactions, ["id"]):
         return transactions.withColumn("is_duplicate", follows_another())
     settled = F.col("_beaten") | F.col("id").isNull()
     return (

@@ -11,13 +11,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from riskloom.functions.json_text import EXACT_TIMES
 from riskloom.sources.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.riskloom.sliceRows"
 DEFAULT_SLICE_ROWS = 200_000
 # Slices grow beyond the setting rather than exceed this number, which bounds what is broadcast.
-MAX_SLICES = 65_536
+MAX_SLICES = 32_768
 _SAMPLES_PER_OVERSIZED_GROUP = 32
 _SAMPLES_PER_CUT = 8
 _SEED = 17
@@ -28,18 +30,17 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The groups that a thin sample shows to be larger than a slice, with ``estimated_rows``."""
-    limit = slice_rows(rows.sparkSession)
-    rate = min(1.0, _SAMPLES_PER_OVERSIZED_GROUP / limit)
-    sample = rows.select(*keys).sample(rate, _SEED)
-    sizes = sample.groupBy(*keys).agg((F.count("*") / rate).alias("estimated_rows"))
-    return sizes.where(F.col("estimated_rows") > limit)
+def _group_hash(keys: Sequence[str]) -> Column:
+    # A collision only makes a small group be treated as carefully as a large one.
+    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
-def oversized_rows(rows: DataFrame, keys: Sequence[str]) -> int:
-    """About how many rows lie in oversized groups; 0 if there is no such group."""
-    return round(oversized_groups(rows, keys).agg(F.sum("estimated_rows")).first()[0] or 0)
+def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The estimated sizes of the groups that a thin sample shows to exceed a slice, by key hash."""
+    limit = slice_rows(rows.sparkSession)
+    rate = min(1.0, _SAMPLES_PER_OVERSIZED_GROUP / limit)
+    sizes = rows.sample(rate, _SEED).groupBy(_group_hash(keys)).agg((F.count("*") / rate).alias("size"))
+    return dict(sizes.where(F.col("size") > limit).orderBy(F.desc("size")).limit(MAX_SLICES).collect())
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -73,8 +74,7 @@ class Ordering:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: DataFrame | None = None
-    most_cuts: int = 0
+    slice_number: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
@@ -84,26 +84,26 @@ class Ordering:
         """
         spark = rows.sparkSession
         keys, order = tuple(keys), tuple(order)
-        total = oversized_rows(rows, keys) if keys else rows.count()
+        sizes = oversized_groups(rows, keys) if keys else {0: rows.count()}
+        total = int(sum(sizes.values()))
         if not total:
             return cls(keys, order)
 
-        positions = rows.select(*keys, *order)
-        if keys:
-            largest = oversized_groups(rows, keys).orderBy(F.desc("estimated_rows")).limit(MAX_SLICES)
-            groups = F.broadcast(largest.select(F.struct(*keys).alias("_group")))
-            positions = positions.join(groups, F.struct(*keys) == F.col("_group"), "left_semi")
+        group = _group_hash(keys)
+        is_oversized, position = group.isin(list(sizes)), F.struct(group.alias("_group"), *order)
         slices = min(MAX_SLICES, max(2 * spark.sparkContext.defaultParallelism, total // slice_rows(spark)))
-        sample = positions.sample(min(1.0, _SAMPLES_PER_CUT * slices / total), _SEED)
-        in_order = F.sort_array(F.collect_list(F.struct(*keys, *order)))
-        cuts = sample.limit(2 * _SAMPLES_PER_CUT * slices).agg(
-            F.filter(in_order, lambda _, at: at % _SAMPLES_PER_CUT == _SAMPLES_PER_CUT - 1).alias("cuts")
-        )
-        return cls(keys, order, materialize(cuts), 2 * slices)
+        wanted = _SAMPLES_PER_CUT * slices
+        sample = rows.sample(min(1.0, wanted / total), _SEED + 1).where(is_oversized).select(position.alias("at"))
+        in_order = F.sort_array(F.collect_list("at"))
+        thinned = F.filter(in_order, lambda _, place: place % _SAMPLES_PER_CUT == _SAMPLES_PER_CUT - 1)
+        # By way of JSON the cuts become one constant, whatever the types of the order columns.
+        text = sample.limit(2 * wanted).agg(F.to_json(thinned, EXACT_TIMES)).first()[0]
+        cuts = F.from_json(F.lit(text), ArrayType(sample.schema["at"].dataType))
+        return cls(keys, order, F.when(is_oversized, _count_up_to(cuts, position, 2 * slices)))
 
     @property
     def is_cut(self) -> bool:
-        return self.cuts is not None
+        return self.slice_number is not None
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Costly rows, written out if there are cuts: ``running`` then reads its input twice."""
@@ -111,24 +111,7 @@ class Ordering:
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a slice number that never falls along a group's order; null in uncut groups."""
-        if not self.is_cut:
-            return rows.withColumn(name, F.lit(None).cast("int"))
-        cuts, passed = self.cuts.scalar(), F.col(name)
-        position = F.struct(*self.keys, *self.order)
-
-        # A binary search for the number of cuts at or before the row, one projection per step.
-        rows = rows.withColumn(name, F.lit(0))
-        for step in (2**bit for bit in reversed(range(self.most_cuts.bit_length()))):
-            beyond = F.get(cuts, passed + (step - 1)) <= position
-            rows = rows.withColumn(name, F.when(beyond, passed + step).otherwise(passed))
-        if not self.keys:
-            return rows
-
-        def in_own_group(cut: Column) -> Column:
-            return cut.isNotNull() & (F.struct(*(cut[k].alias(k) for k in self.keys)) == F.struct(*self.keys))
-
-        is_cut = in_own_group(F.get(cuts, passed - 1)) | in_own_group(F.get(cuts, passed))
-        return rows.withColumn(name, F.when(is_cut, passed))
+        return rows.withColumn(name, self.slice_number if self.is_cut else F.lit(None).cast("int"))
 
     def running(
         self,
@@ -176,6 +159,16 @@ class Ordering:
         )
 
 
+def _count_up_to(ascending: Column, value: Column, longest: int) -> Column:
+    """How many items of an array are at most the value, by binary search."""
+    steps = F.lit([2**bit for bit in reversed(range(longest.bit_length()))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda count, step: F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count),
+    )
+
+
 def _accumulate(
     keys: Sequence[str], order: Sequence[str], total: Mapping[str, Column], previous: Mapping[str, Column]
 ) -> dict[str, Column]:
