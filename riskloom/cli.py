@@ -95,7 +95,8 @@ def activate_model(spark, store: str, version: str):
 
 def score_history(spark, dataset: str, store: str, output: str):
     """Score the feature dataset with the active model."""
-    scores = serving.score_history(FeatureDataset(spark, dataset).read(), Store(spark, store).read("model_versions"), output)
+    registry = Store(spark, store).read("model_versions")
+    scores = serving.score_history(FeatureDataset(spark, dataset).read(), registry, output)
     return scores.groupBy("risk_band").count()
 
 
@@ -156,7 +157,11 @@ def run_chain(spark, tables: str, output: str, now: datetime, seed: int = DEFAUL
 
 def stream_to_store(spark, job: Literal["intake", "reviews", "series"], store: str, source: str, drain: bool = False):
     """Keep a store current from Parquet files as they land."""
-    jobs = {"intake": operations.start_intake, "reviews": operations.start_reviews, "series": operations.start_daily_series}
+    jobs = {
+        "intake": operations.start_intake,
+        "reviews": operations.start_reviews,
+        "series": operations.start_daily_series,
+    }
     jobs[job](Store(spark, store), source, drain=drain).awaitTermination()
 
 

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.functions.barrier import computed_once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
@@ -26,11 +28,10 @@ def parse_object(text: Column, fields: str) -> Column:
     """The declared ``fields`` of text that is exactly one JSON object, else null.
 
     Keys match with case and the last of repeated keys counts. A field declared ``variant`` keeps
-    its JSON type. The result is a one-row generator, for ``select`` or ``withColumn``: that keeps
-    the optimizer from copying the parse into every later filter and field access.
+    its JSON type. The result is ``computed_once``, so it must be a column of its own.
     """
     is_object = text.rlike(r"\A[ \t\r\n]*\{") & is_json(text)
-    return F.explode(F.array(F.when(is_object, F.from_json(text, fields, _STRICT))))
+    return computed_once(F.when(is_object, F.from_json(text, fields, _STRICT)))
 
 
 def string_value(value: Column) -> Column:

@@ -75,8 +75,11 @@ def verify_models(registry: DataFrame) -> DataFrame:
 
 def usable_models(registry: DataFrame) -> list[Model]:
     """Load the models of these registry rows that pass verification, oldest first."""
+    return _load(registry, registry.agg(F.sum(F.octet_length("artifact"))).scalar())
+
+
+def _load(registry: DataFrame, loaded_bytes: Column) -> list[Model]:
     usable = verify_models(registry).where("usable")
-    loaded_bytes = registry.agg(F.sum(F.octet_length("artifact"))).scalar()
     too_large = F.raise_error(F.lit(f"The models to load exceed {MAX_LOADED_BYTES} bytes"))
     artifact = F.when(loaded_bytes <= MAX_LOADED_BYTES, F.col("artifact")).otherwise(too_large)
     rows = usable.select(F.unix_micros("created_at"), "version", "id", "threshold", artifact.alias("text")).collect()
@@ -90,7 +93,7 @@ def active_entry(registry: DataFrame) -> DataFrame:
 
 def active_model(registry: DataFrame) -> Model | None:
     """The active model if it is usable. No other model ever stands in for it."""
-    return next(iter(usable_models(active_entry(registry))), None)
+    return next(iter(_load(active_entry(registry), F.octet_length("artifact"))), None)
 
 
 def usable_candidates(registry: DataFrame) -> list[Model]:

@@ -26,6 +26,7 @@ from riskloom.operators.skew import join_summary
 from riskloom.schemas import FEATURE_ROW, TRANSACTION_COLUMNS
 
 LOOK_BACK_DAYS = MEAN_SPAN // DAY_SECONDS
+DESCRIPTIVE_COLUMNS = ("merchant_id", "currency", "channel", "region", "device_id", "ip_hash")
 PARITY_TOLERANCE = 1e-6
 
 
@@ -57,22 +58,25 @@ def build_features(valid: DataFrame, spread_like: DataFrame | None = None) -> Da
 
     ``amount`` becomes the feature, a double; the source value stays as ``exact_amount``.
     """
-    return (
-        _with_features(trailing_totals(valid, spread_like), with_minutes=False)
-        .withColumns({"feature_version": F.lit(FEATURE_VERSION), "event_date": utc_date("event_time")})
-        .select(*FEATURE_ROW.names)
+    features = _with_features(trailing_totals(valid, spread_like), with_minutes=False).withColumns(
+        {"feature_version": F.lit(FEATURE_VERSION), "event_date": utc_date("event_time")}
     )
+    return features.select(*(name for name in FEATURE_ROW.names if name in features.columns))
 
 
 def features_from_raw(transactions: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Validate raw history and build its training rows. Rejected rows are no one's history."""
-    return build_features(valid_transactions(transactions, accounts, merchants), spread_like=transactions)
+    """Validate raw history and build its training rows, without the columns that no model needs.
+
+    Rejected rows are no one's history.
+    """
+    valid = valid_transactions(transactions, accounts, merchants).drop(*DESCRIPTIVE_COLUMNS)
+    return build_features(valid, spread_like=transactions)
 
 
 def features_of_dates(
     transactions: DataFrame, accounts: DataFrame, merchants: DataFrame, dates: Collection[date]
 ) -> DataFrame:
-    """The rows that ``features_from_raw`` gives for some UTC dates, at the cost of those dates.
+    """The rows that a full build gives for some UTC dates, at the cost of those dates.
 
     Beyond their look-back, a payment matters only as an earlier copy that costs a later one its
     id. It is shuffled as a stub of id and time, which can outrank a row but is never valid.
@@ -129,17 +133,16 @@ def feature_parity(stored: DataFrame) -> DataFrame:
     known = known_totals(stored.withColumn("wanted", F.lit(True)), ["ingested_at", "id"])
     training = hour_cyclic("event_time") | history_features()
     serving = hour_cyclic("event_time", with_minutes=True) | history_features()
-    differences = (
-        trailing_totals(payments)
-        .withColumns(training)
-        .drop(*TOTALS)
-        .join(known, "id")
-        .select(*(F.abs(F.col(name) - value).cast("double").alias(name) for name, value in serving.items()))
-        .unpivot([], list(serving), "feature", "difference")
-    )
-    return differences.groupBy("feature").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("difference") > PARITY_TOLERANCE).alias("mismatch_count"),
-        F.max("difference").alias("max_difference"),
-        F.avg("difference").alias("mean_difference"),
-    )
+    both = trailing_totals(payments).withColumns(training).drop(*TOTALS).join(known, "id")
+
+    def disagreement(name: str) -> Column:
+        difference = F.abs(F.col(name) - serving[name]).cast("double")
+        return F.struct(
+            F.lit(name).alias("feature"),
+            F.count("*").alias("row_count"),
+            F.count_if(difference > PARITY_TOLERANCE).alias("mismatch_count"),
+            F.max(difference).alias("max_difference"),
+            F.avg(difference).alias("mean_difference"),
+        )
+
+    return both.agg(F.array(*map(disagreement, serving)).alias("features")).select(F.inline("features"))

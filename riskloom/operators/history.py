@@ -4,69 +4,93 @@ Times are floored to seconds, so payments of one second do not see each other. T
 exact totals: ``hour_count``, ``month_count`` and ``month_amount``.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.feature_spec import COUNT_SPAN, MEAN_SPAN
 from riskloom.functions.totals import sum_each
-from riskloom.operators.skew import Ordering
+from riskloom.operators.skew import in_groups, join_summary, oversized_groups
 from riskloom.sources.scratch import materialize
 
 TOTALS = ("hour_count", "month_count", "month_amount")
 
+_WEIGHTS = ("payments", "amount")
+
 
 def trailing_totals(payments: DataFrame, spread_like: DataFrame | None = None) -> DataFrame:
     """Add the totals of the account's payments in the hour and the 30 days before each row.
 
-    ``spread_like`` is a cheaper table with about the same accounts and times, such as the rows
-    before validation. It is sampled in place of the payments to find the busy accounts.
-    """
-    second = F.unix_seconds("event_time")
-    sampled = payments if spread_like is None else spread_like
-    ordering = Ordering.of(sampled.withColumn("_second", second), ["account_id"], ["_second", "id"])
-    timed = payments.withColumn("_second", second)
-    if not ordering.is_cut:
-        return _by_range_frames(timed).drop("_second")
+    Ordinary accounts take one window. Busy ones are reduced to one row per second first, and their
+    payments then look up their second.
 
-    sliced = materialize(ordering.with_slice(timed, "_busy"))
-    ordinary = _by_range_frames(sliced.where(F.col("_busy").isNull()))
-    busy = _by_running_changes(sliced.where(F.col("_busy").isNotNull()), ordering)
-    return ordinary.unionByName(busy).drop("_second", "_busy")
+    If the payments are costly to compute, pass a cheaper table with about the same accounts as
+    ``spread_like``. It is sampled in their place, and they are computed only once.
+    """
+    busy_accounts = oversized_groups(payments if spread_like is None else spread_like, ["account_id"])
+    if busy_accounts and spread_like is not None:
+        payments = materialize(payments)
+    timed = payments.withColumn("_second", F.unix_seconds("event_time"))
+    by_account = _totals(Window.partitionBy("account_id"), F.count("*"))
+    if not busy_accounts:
+        return timed.withColumns(by_account).drop("_second")
 
+    is_busy = in_groups(["account_id"], busy_accounts)
+    busy = join_summary(timed.where(is_busy), _totals_per_second(timed.where(is_busy)), ["account_id", "_second"])
+    return timed.where(~is_busy).withColumns(by_account).unionByName(busy).drop("_second")
 
-def _by_range_frames(payments: DataFrame) -> DataFrame:
-    # Spark re-adds a sliding frame for every row, while growing frames cost one addition each.
-    window = Window.partitionBy("account_id").orderBy("_second")
 
+def _totals(group: WindowSpec, count: Column) -> dict[str, Column]:
     def trailing(total: Column, span: int) -> Column:
+        # Spark re-adds a sliding frame for every row, while growing frames cost one addition each.
         def until(seconds_ago: int) -> Column:
-            frame = window.rangeBetween(Window.unboundedPreceding, -seconds_ago)
+            frame = group.orderBy("_second").rangeBetween(Window.unboundedPreceding, -seconds_ago)
             return F.coalesce(total.over(frame), F.lit(0))
 
         return until(1) - until(span + 1)
 
-    return payments.withColumns(
-        {
-            "hour_count": trailing(F.count("*"), COUNT_SPAN),
-            "month_count": trailing(F.count("*"), MEAN_SPAN),
-            "month_amount": trailing(F.sum("amount"), MEAN_SPAN),
-        }
+    return {
+        "hour_count": trailing(count, COUNT_SPAN),
+        "month_count": trailing(count, MEAN_SPAN),
+        "month_amount": trailing(F.sum("amount"), MEAN_SPAN),
+    }
+
+
+def _totals_per_second(payments: DataFrame) -> DataFrame:
+    """The totals at each second of each account, in sixty windows per account.
+
+    Both spans are whole hours, so a span starts and ends in the same minute of the hour. A window
+    therefore needs single seconds for that minute only. The rest of each hour lies wholly inside
+    or outside a span, and is given as two rows: the minutes before and the minutes after.
+    """
+    second, minute = F.col("_second"), F.col("minute")
+    seconds = (
+        payments.groupBy("account_id", second)
+        .agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"))
+        .withColumn("minute", F.floor(F.pmod(second, F.lit(3600)) / 60))
     )
+    hour = (second - F.pmod(second, F.lit(3600))).alias("hour")
+    minutes = seconds.groupBy("account_id", hour, minute).agg(*sum_each(_WEIGHTS))
 
+    # A minute hands its running totals on to the minutes up to the next one that has payments.
+    in_hour = Window.partitionBy("account_id", "hour").orderBy(minute)
+    rest_of_hour = in_hour.rowsBetween(Window.currentRow, Window.unboundedFollowing)
 
-def _by_running_changes(payments: DataFrame, ordering: Ordering) -> DataFrame:
-    # A payment enters the totals a second after it happens and leaves when their span is over.
-    # Running sums of those changes need no look-back, so an account can be cut anywhere.
-    per_second = payments.groupBy("account_id", "_second").agg(F.count("*").alias("n"), *sum_each(["amount"]))
-    changes = per_second.selectExpr(
-        "account_id",
-        f"""stack(3,
-            _second + 1,               n,  n,  amount,
-            _second + {COUNT_SPAN + 1}, -n, 0L, null,
-            _second + {MEAN_SPAN + 1},  0L, -n, -amount
-        ) AS (_second, _hour_count, _month_count, _month_amount)""",
+    def handed_on(frame: WindowSpec, placed_at: int, first: Column, last: Column) -> Column:
+        totals = (F.sum(name).over(frame).alias(name) for name in _WEIGHTS)
+        return F.struct(*totals, (F.col("hour") + placed_at).alias("_second"), first.alias("first"), last.alias("last"))
+
+    to_later = handed_on(in_hour, 0, minute + 1, F.lead(minute, default=59).over(in_hour))
+    to_earlier = handed_on(rest_of_hour, 3599, F.lag(minute, default=0).over(in_hour), minute - 1)
+    other_minutes = (
+        minutes.select("account_id", F.array(to_later, to_earlier).alias("sides"))
+        .select("account_id", F.inline("sides"))
+        .where("first <= last")
+        .select("account_id", second, *_WEIGHTS, F.explode(F.sequence("first", "last")).alias("minute"))
+    )
+    return (
+        seconds.withColumn("is_own", F.lit(True))
+        .unionByName(other_minutes, allowMissingColumns=True)
+        .withColumns(_totals(Window.partitionBy(minute, "account_id"), F.sum("payments")))
+        .where("is_own")
+        .select("account_id", second, *TOTALS)
     )
-    # Changes have no id, so they sort before the payments of their second.
-    timeline = payments.unionByName(changes, allowMissingColumns=True)
-    totals = ordering.running(timeline, total={name: F.coalesce(f"_{name}", F.lit(0)) for name in TOTALS})
-    return totals.where(F.col("_hour_count").isNull()).select(*payments.columns, *TOTALS)

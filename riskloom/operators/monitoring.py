@@ -133,7 +133,9 @@ def active_accounts(transactions: DataFrame, days: int = 30) -> DataFrame:
     own_day = F.col("age") == 0
 
     def estimate(sketch: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(sketch, True))
+        # A sketch that was never merged estimates by the order of its input; a self-union ends that.
+        merged = F.hll_union_agg(sketch, True)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged))
 
     trailing = daily.groupBy(F.date_add("day", "age").alias("event_date")).agg(
         F.sum(F.when(own_day, F.col("rows"))).alias("row_count"),

@@ -1,12 +1,12 @@
 """Suspicious patterns in payment history that no single row shows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import MICROS
 from riskloom.functions.totals import money_total
 from riskloom.operators.components import connected_components
-from riskloom.operators.skew import Ordering, join_summary
+from riskloom.operators.skew import Ordering, in_groups, join_summary, oversized_groups
 from riskloom.sources.scratch import materialize
 
 
@@ -32,13 +32,28 @@ def velocity_bursts(
 
     ``spread_like`` is a cheaper table to sample for busy accounts, such as the raw rows.
     """
-    ordering = Ordering.of(payments if spread_like is None else spread_like, ["account_id"], ["event_time", "id"])
-    rows = payments.select("id", "account_id", "event_time", "merchant_id", "amount", "is_fraud")
-    rows = ordering.running(ordering.reusable(rows), previous={"previous_time": F.col("event_time")})
-    gap = F.unix_micros("event_time") - F.unix_micros("previous_time")
-    own_start = F.when(gap.isNull() | (gap > max_gap_seconds * MICROS), F.col("event_time"))
-    rows = ordering.running(ordering.reusable(rows), previous={"earlier_start": own_start})
-    runs = rows.groupBy("account_id", F.coalesce(own_start, "earlier_start").alias("started_at")).agg(
+    max_gap = max_gap_seconds * MICROS
+
+    def run_start(first: str, last: str) -> Column:
+        in_time = Window.partitionBy("account_id").orderBy(first)
+        gap = F.unix_micros(first) - F.unix_micros(F.lag(last).over(in_time))
+        return F.max(F.when(gap.isNull() | (gap > max_gap), F.col(first))).over(in_time).alias("started_at")
+
+    rows = payments.select("account_id", "event_time", "merchant_id", "amount", "is_fraud")
+    if busy_accounts := oversized_groups(rows if spread_like is None else spread_like, ["account_id"]):
+        # A stretch of time no longer than the gap lies within one run, so it can stand for its rows.
+        rows, is_busy = materialize(rows), in_groups(["account_id"], busy_accounts)
+        tick = F.unix_micros("event_time")
+        busy = rows.where(is_busy).withColumn("stretch", tick - F.pmod(tick, F.lit(max_gap + 1)))
+        stretches = busy.groupBy("account_id", "stretch").agg(
+            F.min("event_time").alias("first"), F.max("event_time").alias("last")
+        )
+        starts = stretches.select("account_id", "stretch", run_start("first", "last"))
+        ordinary = rows.where(~is_busy).select("*", run_start("event_time", "event_time"))
+        rows = ordinary.unionByName(join_summary(busy, starts, ["account_id", "stretch"]).drop("stretch"))
+    else:
+        rows = rows.select("*", run_start("event_time", "event_time"))
+    runs = rows.groupBy("account_id", "started_at").agg(
         F.max("event_time").alias("ended_at"),
         F.count("*").alias("transaction_count"),
         F.count_distinct("merchant_id").alias("merchant_count"),

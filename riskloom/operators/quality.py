@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import utc_date
 from riskloom.functions.totals import count_each
-from riskloom.operators.skew import oversized_groups
+from riskloom.operators.skew import join_summary, matching, oversized_groups
 from riskloom.schemas import CURRENCIES, TRANSACTION_COLUMNS
 
 # Quarantine reasons. A row gets the first one that applies.
@@ -68,6 +68,11 @@ def check_references(transactions: DataFrame, accounts: DataFrame, merchants: Da
     return joined.select(*transactions.columns, "risk_tier", "home_country")
 
 
+def references_of(batch: DataFrame, accounts: DataFrame, merchants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Only the accounts and merchants that a batch names, so a small batch shuffles little."""
+    return matching(accounts, "id", batch.select("account_id")), matching(merchants, "id", batch.select("merchant_id"))
+
+
 def has_known_references() -> Column:
     """Whether ``check_references`` found both the account and the merchant."""
     return F.col("home_country").isNotNull() & F.col("risk_tier").isNotNull()
@@ -150,20 +155,20 @@ def daily_quality_counts(checked: DataFrame) -> DataFrame:
 
 def duplicate_id_report(transactions: DataFrame) -> DataFrame:
     """For each repeated id: its copies, its distinct versions and the columns they disagree on."""
-    versions = transactions.where(F.col("id").isNotNull()).groupBy(*TRANSACTION_COLUMNS).count()
+    repeated = transactions.groupBy("id").count().where(F.col("count") > 1).select("id")
+    versions = join_summary(transactions, repeated, "id", "inner").groupBy(*TRANSACTION_COLUMNS).count()
 
     def differs(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(name) != F.max(name)), name)
 
-    report = versions.groupBy("id").agg(
+    return versions.groupBy("id").agg(
         F.sum("count").alias("copies"),
         F.count("*").alias("versions"),
         F.array_compact(F.array(*map(differs, TRANSACTION_COLUMNS[1:]))).alias("differing_columns"),
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
     )
-    return report.where(F.col("copies") > 1)
 
 
 def unknown_references(transactions: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def latest_outcomes(decisions: DataFrame) -> DataFrame:
 
 
 def _with_stored_status(commands: DataFrame, alerts: DataFrame) -> DataFrame:
-    named = matching(alerts, "id", commands.select("alert_id").distinct())
+    named = matching(alerts, "id", commands.select("alert_id"))
     return join_summary(commands, named.selectExpr("id AS alert_id", "status AS _stored"), "alert_id")
 
 
@@ -158,7 +158,8 @@ def moved_alerts(judged: DataFrame, alerts: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*COMMAND_ORDER, "status_after")).alias("move"))
     )
     moved = alerts.join(last_moves, "id")
-    return moved.withColumns({"status": F.col("move.status_after"), "updated_at": F.col("move.received_at")}).drop("move")
+    changes = {"status": F.col("move.status_after"), "updated_at": F.col("move.received_at")}
+    return moved.withColumns(changes).drop("move")
 
 
 def numbered_decisions(decisions: DataFrame) -> DataFrame:

@@ -6,15 +6,18 @@ runs the window per slice and carries each slice's totals into the later ones. T
 places the cuts: any cuts give the same, exact result.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from riskloom.functions.barrier import computed_once
 from riskloom.functions.json_text import EXACT_TIMES
-from riskloom.sources.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.riskloom.sliceRows"
 DEFAULT_SLICE_ROWS = 200_000
@@ -22,6 +25,7 @@ DEFAULT_SLICE_ROWS = 200_000
 MAX_SLICES = 32_768
 _SAMPLES_PER_OVERSIZED_GROUP = 32
 _SAMPLES_PER_CUT = 8
+_SLICES_PER_CORE = 8
 _SEED = 17
 
 
@@ -35,6 +39,11 @@ def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
+def in_groups(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    """Whether a row belongs to one of the ``oversized_groups``."""
+    return _group_hash(keys).isin(*hashes)
+
+
 def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The estimated sizes of the groups that a thin sample shows to exceed a slice, by key hash."""
     limit = slice_rows(rows.sparkSession)
@@ -43,14 +52,15 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return dict(sizes.where(F.col("size") > limit).orderBy(F.desc("size")).limit(MAX_SLICES).collect())
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "left") -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to an aggregate on its own grouping key, in a form that survives a hot key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and
     an aggregate is already partitioned by its key. A null-safe condition makes it shuffle again.
     """
-    keyed = summary.where(F.col(key).isNotNull()).withColumnRenamed(key, "_summary_key")
-    return rows.join(keyed, F.col(key).eqNullSafe(F.col("_summary_key")), how).drop("_summary_key")
+    names = {key: f"_summary_{key}" for key in ([on] if isinstance(on, str) else on)}
+    keyed = summary.where(reduce(and_, map(F.isnotnull, names))).withColumnsRenamed(names)
+    return rows.join(keyed, [F.equal_null(*pair) for pair in names.items()], how).drop(*names.values())
 
 
 def matching(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
@@ -59,13 +69,12 @@ def matching(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     An outer or anti join can only broadcast its right side. Narrowing a large table like this
     first lets Spark serve a small batch without shuffling the table.
     """
-    return table.join(keys.toDF("_key"), F.col(column) == F.col("_key"), "left_semi")
+    return table.join(keys.toDF("_key").distinct(), F.col(column) == F.col("_key"), "left_semi")
 
 
 def unseen(rows: DataFrame, ledger: DataFrame, key: str) -> DataFrame:
-    """The rows whose key a possibly much larger ledger does not hold yet."""
-    seen = matching(ledger.select(key), key, rows.select(key)).toDF("_seen")
-    return rows.join(seen, F.col(key).eqNullSafe(F.col("_seen")), "left_anti")
+    """The rows whose unique key a possibly much larger ledger does not hold yet."""
+    return rows.join(ledger.select(key).join(rows, key, "left_semi"), key, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -74,7 +83,9 @@ class Ordering:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    slice_number: Column | None = None
+    # The key hashes of the groups that are cut, and the ascending positions of the cuts.
+    groups: tuple[int, ...] = ()
+    cuts: tuple[dict, ...] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
@@ -82,36 +93,48 @@ class Ordering:
 
         Without keys the whole table is one group, which is always cut.
         """
-        spark = rows.sparkSession
-        keys, order = tuple(keys), tuple(order)
-        sizes = oversized_groups(rows, keys) if keys else {0: rows.count()}
-        total = int(sum(sizes.values()))
+        return cls.cutting(oversized_groups(rows, keys) if keys else {0: rows.count()}, rows, keys, order)
+
+    @classmethod
+    def cutting(
+        cls, sizes: Mapping[int, float], rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    ) -> "Ordering":
+        """Like ``of``, for a caller who already has the ``oversized_groups``."""
+        spark, total = rows.sparkSession, int(sum(sizes.values()))
         if not total:
-            return cls(keys, order)
+            return cls(tuple(keys), tuple(order))
 
-        group = _group_hash(keys)
-        is_oversized, position = group.isin(list(sizes)), F.struct(group.alias("_group"), *order)
-        slices = min(MAX_SLICES, max(2 * spark.sparkContext.defaultParallelism, total // slice_rows(spark)))
-        wanted = _SAMPLES_PER_CUT * slices
-        sample = rows.sample(min(1.0, wanted / total), _SEED + 1).where(is_oversized).select(position.alias("at"))
+        ordering = cls(tuple(keys), tuple(order), tuple(sizes))
+        enough_to_balance = _SLICES_PER_CORE * spark.sparkContext.defaultParallelism
+        wanted = _SAMPLES_PER_CUT * min(MAX_SLICES, max(enough_to_balance, total // slice_rows(spark)))
+        sample = rows.sample(min(1.0, wanted / total), _SEED + 1).select(ordering._position().alias("at")).dropna()
         in_order = F.sort_array(F.collect_list("at"))
         thinned = F.filter(in_order, lambda _, place: place % _SAMPLES_PER_CUT == _SAMPLES_PER_CUT - 1)
-        # By way of JSON the cuts become one constant, whatever the types of the order columns.
-        text = sample.limit(2 * wanted).agg(F.to_json(thinned, EXACT_TIMES)).first()[0]
-        cuts = F.from_json(F.lit(text), ArrayType(sample.schema["at"].dataType))
-        return cls(keys, order, F.when(is_oversized, _count_up_to(cuts, position, 2 * slices)))
+        # As JSON, cuts of any column types can go back into a plan as constants.
+        cuts = sample.limit(2 * wanted).agg(F.to_json(thinned, EXACT_TIMES)).first()[0]
+        return replace(ordering, cuts=tuple(json.loads(cuts)))
 
     @property
     def is_cut(self) -> bool:
-        return self.slice_number is not None
+        return bool(self.groups)
 
-    def reusable(self, rows: DataFrame) -> DataFrame:
-        """Costly rows, written out if there are cuts: ``running`` then reads its input twice."""
-        return materialize(rows) if self.is_cut else rows
+    def _position(self) -> Column:
+        position = F.struct(_group_hash(self.keys).alias("_group"), *self.order)
+        return F.when(in_groups(self.keys, self.groups), position)
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a slice number that never falls along a group's order; null in uncut groups."""
-        return rows.withColumn(name, self.slice_number if self.is_cut else F.lit(None).cast("int"))
+        if not self.is_cut:
+            return rows.withColumn(name, F.lit(None).cast("int"))
+        rows = rows.withColumns({"_position": self._position(), name: F.lit(0)})
+        position, number = F.col("_position"), F.col(name)
+        kind = ArrayType(rows.schema["_position"].dataType)
+
+        # A binary search among the cuts, in which each step yields one more bit of the number.
+        for step in (2**bit for bit in reversed(range(len(self.cuts).bit_length()))):
+            midpoints = F.from_json(F.lit(json.dumps(self.cuts[step - 1 :: 2 * step])), kind)
+            rows = rows.withColumn(name, 2 * number + F.when(F.get(midpoints, number) <= position, 1).otherwise(0))
+        return rows.withColumn(name, computed_once(F.when(position.isNotNull(), number))).drop("_position")
 
     def running(
         self,
@@ -119,7 +142,7 @@ class Ordering:
         total: Mapping[str, Column] | None = None,
         previous: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """Add running columns to the rows.
+        """Add running columns to the rows, which are read twice if any group is cut.
 
         ``total`` maps a new column to a non-null value summed up to and including the row.
         ``previous`` maps a new column to a value whose last non-null before the row is taken.
@@ -149,26 +172,18 @@ class Ordering:
         )
         carry = F.col("_carried")
         return (
-            sliced.withColumns(_accumulate(part, self.order, total, previous))
+            # Spark's sort is fast when the first column tells rows apart, which a hot key does not.
+            sliced.withColumn("_lead", F.xxhash64(*part))
+            .withColumns(_accumulate(("_lead", *part), self.order, total, previous))
             .join(F.broadcast(carried), F.struct(*part) == F.col("_part"), "left")
             .withColumns(
                 {name: F.col(name) + F.coalesce(carry[name], F.lit(0)) for name in total}
                 | {name: F.coalesce(name, carry[name]) for name in previous}
             )
-            .drop("_slice", "_part", "_carried")
+            .drop("_slice", "_lead", "_part", "_carried")
         )
 
 
-def _count_up_to(ascending: Column, value: Column, longest: int) -> Column:
-    """How many items of an array are at most the value, by binary search."""
-    steps = F.lit([2**bit for bit in reversed(range(longest.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda count, step: F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count),
-    )
-
-
 def _accumulate(
     keys: Sequence[str], order: Sequence[str], total: Mapping[str, Column], previous: Mapping[str, Column]
 ) -> dict[str, Column]:

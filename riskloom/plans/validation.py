@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.audit import UNIQUE_COLUMNS, integrity_violations, violation_counts
 from riskloom.operators.quality import REFERENCE_REASONS, quality_rules, recheck_quarantine
 from riskloom.schemas import TRANSACTION_COLUMNS
+from riskloom.sources.files import AnyPath
 from riskloom.sources.scratch import materialize, scratch_scope
 from riskloom.sources.store import Store
 
@@ -26,14 +27,15 @@ def replay_quarantine(store: Store) -> DataFrame:
     quarantine, accounts, merchants = store.read_all("quarantine", "accounts", "merchants")
     rechecked = materialize(recheck_quarantine(quarantine, accounts, merchants))
     still_held = rechecked.where(~F.col("released")).select(*TRANSACTION_COLUMNS, "new_reason")
+    others = quarantine.where(~F.col("quarantine_reason").isin(*REFERENCE_REASONS))
     store.commit(
         append={"valid_transactions": rechecked.where("released")},
-        replace={"quarantine": quarantine.where(~F.col("quarantine_reason").isin(*REFERENCE_REASONS)).union(still_held)},
+        replace={"quarantine": others.union(still_held)},
     )
     return rechecked
 
 
-def audit_store(store: Store, output: object) -> DataFrame:
+def audit_store(store: Store, output: AnyPath) -> DataFrame:
     """Write the ids of the rows that break a constraint to ``output``, and count them by rule."""
     with scratch_scope():
         violations = integrity_violations({name: store.read(name) for name in UNIQUE_COLUMNS})

@@ -23,7 +23,8 @@ SAVED_SEARCHES = {
 
 
 def _context(spark: SparkSession, folder: str) -> DataFrame:
-    return alerts.alert_context(*read_tables(spark, folder, "alerts", "fraud_scores", "stored_transactions", "merchants"))
+    tables = read_tables(spark, folder, "alerts", "fraud_scores", "stored_transactions", "merchants")
+    return alerts.alert_context(*tables)
 
 
 BANDED_SCORES_SQL = """
@@ -112,7 +113,8 @@ CASE_FILES_SQL = f"""
 SELECT a.id AS alert_id, a.status, a.created_at, external_ref AS merchant_ref,
     struct_pack(t.id, account_id, merchant_id, event_time, amount, currency, channel, t.country, t.region,
         device_id, ip_hash) AS payment,
-    struct_pack(s.id, probability, risk_band, s.threshold, model_version := version, feature_version, scored_at) AS score,
+    struct_pack(s.id, probability, risk_band, s.threshold, model_version := version, feature_version, scored_at)
+        AS score,
     factors,
     ARRAY(SELECT struct_pack(h.id, event_type, from_status, to_status, actor_ref, h.created_at)
         FROM alert_history h WHERE h.alert_id = a.id ORDER BY h.created_at, h.id) AS history,

@@ -135,11 +135,11 @@ SELECT unnest(grp), * EXCLUDE (grp) FROM ({CONFUSION_SQL})
 
 def holdout_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """All usable models on the same test split, each at a threshold chosen on validation."""
-    models = usable_models(read_table(spark, folder, "model_versions"))
-    features = features_from_raw(*read_history(spark, folder))
-    rows = chronological_split(features.select("id", "event_time", "is_fraud", feature_values().alias("feature_values")))
+    ensembles = {model.version: model.ensemble for model in usable_models(read_table(spark, folder, "model_versions"))}
+    features = features_from_raw(*read_history(spark, folder)).withColumn("feature_values", feature_values())
+    rows = chronological_split(features.select("id", "event_time", "is_fraud", "feature_values"))
     held_out = rows.where(F.col("split") != "train")
-    return evaluation.holdout_report(probabilities_by_version(held_out, {m.version: m.ensemble for m in models}))
+    return evaluation.holdout_report(probabilities_by_version(held_out, ensembles), ensembles)
 
 
 HOLDOUT_COMPARISON_SQL = f"""

@@ -67,7 +67,8 @@ def late_delivery_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 MERGED_FEATURES_SQL = f"""
 WITH both_sources AS (
-    FROM raw_transactions UNION ALL SELECT * EXCLUDE (line_id, corrupt) FROM ({DELIVERED_PAYMENTS_SQL}) WHERE NOT corrupt
+    FROM raw_transactions
+    UNION ALL SELECT * EXCLUDE (line_id, corrupt) FROM ({DELIVERED_PAYMENTS_SQL}) WHERE NOT corrupt
 )
 SELECT id, event_date, {FEATURE_LIST} FROM (WITH raw_transactions AS (FROM both_sources) FROM ({TRAINING_FEATURES_SQL}))
 """
@@ -127,7 +128,7 @@ def velocity_bursts(spark: SparkSession, folder: str) -> DataFrame:
 
 VELOCITY_BURSTS_SQL = f"""
 WITH gaps AS (
-    SELECT *, epoch_us(event_time) - lag(epoch_us(event_time)) OVER (PARTITION BY account_id ORDER BY event_time, id) AS gap
+    SELECT *, epoch_us(event_time) AS us, us - lag(us) OVER (PARTITION BY account_id ORDER BY us, id) AS gap
     FROM ({VALID_PAYMENTS_SQL})
 ), runs AS (
     SELECT *, count(*) FILTER (gap > 300e6) OVER (PARTITION BY account_id ORDER BY event_time, id) AS run FROM gaps
@@ -233,7 +234,8 @@ WITH cells AS (
         count(*) FILTER (split = 'train') AS trained, count(*) FILTER (split = later) AS seen
     FROM cells JOIN deciles USING (feature), unnest(['validation', 'test']) l(later) GROUP BY 1, 2, 3, 4
 ), shares AS (
-    SELECT *, greatest(trained / sum(trained) OVER whole, 0.0001) AS t, greatest(seen / sum(seen) OVER whole, 0.0001) AS s
+    SELECT *, greatest(trained / sum(trained) OVER whole, 0.0001) AS t,
+        greatest(seen / sum(seen) OVER whole, 0.0001) AS s
     FROM bins WINDOW whole AS (PARTITION BY feature, later)
 )
 SELECT feature, later AS split, bin_count::int AS bin_count, sum(seen)::bigint AS value_count,

@@ -58,7 +58,9 @@ SELECT *, CASE
 END AS quarantine_reason
 FROM raw_transactions
 """
-VALID_PAYMENTS_SQL = f"SELECT * EXCLUDE (quarantine_reason) FROM ({QUARANTINE_REASONS_SQL}) WHERE quarantine_reason IS NULL"
+VALID_PAYMENTS_SQL = f"""
+SELECT * EXCLUDE (quarantine_reason) FROM ({QUARANTINE_REASONS_SQL}) WHERE quarantine_reason IS NULL
+"""
 
 
 def daily_quality_counts(spark: SparkSession, folder: str) -> DataFrame:

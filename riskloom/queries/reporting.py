@@ -121,7 +121,8 @@ def daily_alert_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 ALERT_BACKLOG_SQL = """
 WITH events AS (
-    SELECT *, timezone('UTC', created_at)::date AS day FROM alert_history WHERE to_status IN ('open', 'in_review', 'closed')
+    SELECT *, timezone('UTC', created_at)::date AS day
+    FROM alert_history WHERE to_status IN ('open', 'in_review', 'closed')
 ), states AS (
     SELECT backlog_date, alert_id, min(day) AS first_day, last(to_status ORDER BY created_at, id) AS status
     FROM (SELECT DISTINCT day AS backlog_date FROM events) JOIN events ON day <= backlog_date GROUP BY ALL
@@ -141,7 +142,8 @@ def review_turnaround(spark: SparkSession, folder: str) -> DataFrame:
 TURNAROUND_SQL = f"""
 WITH waits AS (
     SELECT date_trunc('week', timezone('UTC', a.created_at))::date AS week_start, risk_band,
-        (SELECT min(epoch_us(d.created_at)) FROM review_decisions d WHERE alert_id = a.id) - epoch_us(a.created_at) AS us
+        (SELECT min(epoch_us(d.created_at)) FROM review_decisions d WHERE alert_id = a.id)
+            - epoch_us(a.created_at) AS us
     FROM alerts a JOIN ({BANDED_SCORES_SQL}) s ON s.id = fraud_score_id
 ), listed AS (
     SELECT week_start, risk_band, count(*) AS alert_count, count(us) AS n,

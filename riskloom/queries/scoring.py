@@ -87,7 +87,8 @@ WITH inputs AS (SELECT id, [{FEATURE_LIST}] AS x FROM ({TRAINING_FEATURES_SQL}))
 
 def model_activation_job(spark: SparkSession, folder: str) -> DataFrame:
     """The registry after every candidate has asked to be activated, with any refusal."""
-    return serving.activate(fresh_store(spark, folder), MONTH_END).select("version", "status", "activated_at", "refusal")
+    updated = serving.activate(fresh_store(spark, folder), MONTH_END)
+    return updated.select("version", "status", "activated_at", "refusal")
 
 
 ACTIVATED_REGISTRY_SQL = f"""

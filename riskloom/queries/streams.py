@@ -3,7 +3,6 @@
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.functions.clock import instant
 from riskloom.models.registry import usable_candidates
@@ -121,7 +120,8 @@ def stream_delivery_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 ROUTED_LINES_SQL = f"""
 WITH lines AS (
     SELECT *, CASE WHEN corrupt THEN 'corrupt_line'
-        WHEN id IS NOT NULL AND line_id > min(line_id) OVER (PARTITION BY id) THEN 'duplicate_transaction' END AS refusal
+        WHEN id IS NOT NULL AND line_id > min(line_id) OVER (PARTITION BY id) THEN 'duplicate_transaction'
+    END AS refusal
     FROM ({DELIVERED_PAYMENTS_SQL})
 ), raw_transactions AS (
     FROM lines WHERE refusal IS NULL

@@ -1,16 +1,19 @@
 """Small metadata files on whatever file system Spark reads: local, HDFS or an object store."""
 
 import json
+from os import PathLike
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+type AnyPath = str | PathLike | Location
+
 
 class Location:
     """A path on a Hadoop file system. Table data never passes through it, only manifests do."""
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: AnyPath):
         self.spark = spark
         self.path = str(path).rstrip("/")
 
@@ -49,10 +52,9 @@ class Location:
         """Rename this file or folder, which makes it appear at ``target`` in one step."""
         system, path = self._resolve()
         destination = target._resolve()[1]
-        if system.exists(destination):
-            raise FileExistsError(target.path)
-        if not system.rename(path, destination):
-            raise OSError(f"Could not move {self} to {target}")
+        if system.exists(destination) or not system.rename(path, destination):
+            error = FileExistsError if system.exists(destination) else OSError
+            raise error(f"Could not move {self} to {target}")
 
     def read_text(self) -> str:
         system, path = self._resolve()

@@ -5,7 +5,8 @@ folders of every table. Readers follow the latest manifest, so they never see ha
 and a job that stops early leaves nothing but unlisted folders. No file is ever rewritten.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_together
 from riskloom.schemas import STORE_TABLES
-from riskloom.sources.files import Location
+from riskloom.sources.files import AnyPath, Location
 from riskloom.sources.tables import small_table
 
 Changes = Mapping[str, DataFrame]
@@ -24,24 +25,28 @@ Changes = Mapping[str, DataFrame]
 MERGE_WIDTH = 16
 
 
-def _whole_table(path: object) -> list[dict]:
+def _whole_table(path: AnyPath) -> list[dict]:
     """A table that is one folder. Such a folder has no generation and is never merged."""
     return [{"path": str(path), "upsert": False, "generation": None}]
 
 
+class CommitConflict(RuntimeError):
+    """Another job committed to the store after this one read it."""
+
+
 class Store:
     """One version of the tables, advanced by ``commit`` and ``refresh``.
 
     If another writer commits first, ``commit`` fails and changes nothing; the job can be rerun.
     """
 
-    def __init__(self, spark: SparkSession, folder: object):
+    def __init__(self, spark: SparkSession, folder: AnyPath):
         self.spark = spark
         self.folder = Location(spark, folder)
         self.refresh()
 
     @classmethod
-    def create(cls, spark: SparkSession, folder: object, tables_folder: object) -> "Store":
+    def create(cls, spark: SparkSession, folder: AnyPath, tables_folder: AnyPath) -> "Store":
         """Open a store, starting a new one from the ``NAME.parquet`` tables of a folder.
 
         Those tables are read where they lie, and are neither copied nor changed.
@@ -70,6 +75,12 @@ class Store:
         """A separate view of the latest version, for a job that runs beside this view's user."""
         return Store(self.spark, self.folder)
 
+    def run_on_latest(self, job: Callable[..., None], *arguments: object) -> None:
+        """Run ``job(store, *arguments)``, starting it over whenever another job commits first."""
+        while True:
+            with suppress(CommitConflict):
+                return job(self.latest(), *arguments)
+
     def read(self, name: str) -> DataFrame:
         return self._read_parts(name, self._tables.get(name, []))
 
@@ -104,7 +115,10 @@ class Store:
 
     def _publish(self, tables: dict, progress: dict) -> None:
         state = {"version": self.version + 1, "tables": tables, "progress": progress}
-        (self.folder / "manifests" / f"{state['version']:012d}.json").publish_json(state)
+        try:
+            (self.folder / "manifests" / f"{state['version']:012d}.json").publish_json(state)
+        except FileExistsError as error:
+            raise CommitConflict(f"Version {state['version']} of {self.folder} already exists") from error
         self.version, self._tables, self.progress = state["version"], tables, progress
 
     def _write(self, name: str, rows: DataFrame) -> str:

@@ -12,7 +12,7 @@ from riskloom.feature_spec import MEAN_SPAN
 from riskloom.functions.clock import MICROS
 from riskloom.operators.features import history_features, lookup_history
 from riskloom.schemas import MONEY, TEXT, TIME, record
-from riskloom.sources.files import OwnFolder
+from riskloom.sources.files import AnyPath, OwnFolder
 from riskloom.sources.tables import small_table
 from riskloom.streaming.batches import BatchTable, arrivals, for_each_batch
 
@@ -21,7 +21,7 @@ ALLOWED_LATENESS_SECONDS = 168 * 3_600
 _HISTORY = record(id=TEXT, account_id=TEXT, event_time=TIME, amount=MONEY)
 
 
-def start_account_features(source: object, output: BatchTable, *, drain: bool = False) -> StreamingQuery:
+def start_account_features(source: AnyPath, output: BatchTable, *, drain: bool = False) -> StreamingQuery:
     """Append one feature row per payment. Files must land in order of ``ingested_at``, then id."""
     payments = arrivals(output.spark, source, "stored_transactions")
     return for_each_batch(payments, AccountFeatures(output).add_batch, output.checkpoint, drain=drain)

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.schemas import TABLES
-from riskloom.sources.files import Location
+from riskloom.sources.files import AnyPath, Location
 from riskloom.sources.scratch import scratch_scope
 
 
-def arrivals(spark: SparkSession, folder: object, table: str) -> DataFrame:
+def arrivals(spark: SparkSession, folder: AnyPath, table: str) -> DataFrame:
     """The rows of Parquet files as they land anywhere under a folder, with a table's schema."""
     return spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True).parquet(str(folder))
 
@@ -37,7 +37,7 @@ def for_each_batch(
 class BatchTable:
     """A stream's output folder: ``rows`` with one subfolder per batch, and its ``checkpoint``."""
 
-    def __init__(self, spark: SparkSession, folder: object):
+    def __init__(self, spark: SparkSession, folder: AnyPath):
         self.spark = spark
         self.folder = Location(spark, folder)
         self.checkpoint = self.folder / "checkpoint"

@@ -7,11 +7,11 @@ from pyspark.sql.types import DateType
 
 from riskloom.concurrency import run_together
 from riskloom.functions.clock import utc_date
-from riskloom.operators.quality import assign_reasons
+from riskloom.operators.quality import assign_reasons, references_of
 from riskloom.operators.skew import join_summary, matching
 from riskloom.schemas import COUNT, TEXT, TRANSACTION, record
 from riskloom.sources.deliveries import scan_transaction_lines
-from riskloom.sources.files import Location
+from riskloom.sources.files import AnyPath, Location
 from riskloom.sources.scratch import materialize
 from riskloom.sources.store import Store
 from riskloom.streaming.batches import arrivals, for_each_batch
@@ -30,11 +30,11 @@ class DeliveryRouter:
     A batch owns its subfolders and replaces them when it is repeated, so no line is routed twice.
     """
 
-    def __init__(self, spark: SparkSession, folder: object):
+    def __init__(self, spark: SparkSession, folder: AnyPath):
         self.spark = spark
         self.folder = Location(spark, folder)
 
-    def start(self, store: Store, source: object, *, drain: bool = False) -> StreamingQuery:
+    def start(self, store: Store, source: AnyPath, *, drain: bool = False) -> StreamingQuery:
         """Files must land in order of ``line_id``. Accounts and merchants come from the store."""
         return for_each_batch(
             arrivals(self.spark, source, "snapshot_lines"),
@@ -58,7 +58,7 @@ class DeliveryRouter:
         ranked = join_summary(scanned, first_lines, "id").withColumn("is_duplicate", F.expr("line_id > first_line"))
         reason = F.col("quarantine_reason")
         judged = materialize(
-            assign_reasons(ranked, accounts, merchants).withColumns(
+            assign_reasons(ranked, *references_of(scanned, accounts, merchants)).withColumns(
                 {
                     "quarantine_reason": F.when(F.col("corrupt"), "corrupt_line").otherwise(reason),
                     "event_date": utc_date("event_time"),

@@ -8,13 +8,14 @@ from riskloom.operators.reporting import daily_series, payment_facts
 from riskloom.operators.skew import matching
 from riskloom.plans.intake import take_in
 from riskloom.plans.reviews import apply_commands
+from riskloom.sources.files import AnyPath
 from riskloom.sources.store import Store
 from riskloom.streaming.batches import arrivals, for_each_batch
 
 _SERIES_BATCH = "daily_series_batch"
 
 
-def start_intake(store: Store, source: object, *, drain: bool = False) -> StreamingQuery:
+def start_intake(store: Store, source: AnyPath, *, drain: bool = False) -> StreamingQuery:
     """Take in payment requests as they land, each batch with the model then active.
 
     History and claimed ids come from the store, so no request is ever too late. A repeated batch
@@ -22,27 +23,27 @@ def start_intake(store: Store, source: object, *, drain: bool = False) -> Stream
     """
     return for_each_batch(
         arrivals(store.spark, source, "score_requests"),
-        lambda requests, _: take_in(store.latest(), requests),
+        lambda requests, _: store.run_on_latest(take_in, requests),
         store.folder / "checkpoints" / "intake",
         drain=drain,
     )
 
 
-def start_reviews(store: Store, source: object, *, drain: bool = False) -> StreamingQuery:
+def start_reviews(store: Store, source: AnyPath, *, drain: bool = False) -> StreamingQuery:
     """Apply analysts' commands as they land, each against the state that earlier ones left."""
     return for_each_batch(
         arrivals(store.spark, source, "review_commands"),
-        lambda commands, _: apply_commands(store.latest(), commands),
+        lambda commands, _: store.run_on_latest(apply_commands, commands),
         store.folder / "checkpoints" / "reviews",
         drain=drain,
     )
 
 
-def start_daily_series(store: Store, source: object, *, drain: bool = False) -> StreamingQuery:
+def start_daily_series(store: Store, source: AnyPath, *, drain: bool = False) -> StreamingQuery:
     """Add landing payments to ``daily_series``, each on its event date however late it is."""
     return for_each_batch(
         arrivals(store.spark, source, "stored_transactions"),
-        lambda payments, batch_id: add_to_daily_series(store.latest(), payments, batch_id),
+        lambda payments, batch_id: store.run_on_latest(add_to_daily_series, payments, batch_id),
         store.folder / "checkpoints" / "daily_series",
         drain=drain,
     )
@@ -53,7 +54,8 @@ def add_to_daily_series(store: Store, payments: DataFrame, batch_id: int) -> Non
     if batch_id <= store.progress.get(_SERIES_BATCH, -1):
         return
     scores = matching(store.read("fraud_scores"), "transaction_id", payments.select("id"))
-    added = daily_series(payment_facts(payments, scores, store.read("alerts")))
+    alerts = matching(store.read("alerts"), "fraud_score_id", scores.select("id"))
+    added = daily_series(payment_facts(payments, scores, alerts))
     both = added.selectExpr("*", "1 AS changed").unionByName(store.read("daily_series"), allowMissingColumns=True)
     totals = both.groupBy("event_date").agg(*sum_each(both.drop("event_date").columns))
     store.commit(upsert={"daily_series": totals.where("changed > 0")}, progress={_SERIES_BATCH: batch_id})

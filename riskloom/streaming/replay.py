@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.sources.files import AnyPath
 from riskloom.sources.scratch import scratch_folder
 
 Step = Callable[[], object]
@@ -36,7 +37,7 @@ class Replay:
             self._nothing.write.parquet(str(delivery))
         delivery.move_to(self.source / str(number))
 
-    def run(self, start: Callable[[object], StreamingQuery]) -> None:
+    def run(self, start: Callable[[AnyPath], StreamingQuery]) -> None:
         """Feed every delivery to the job that ``start`` starts on a source folder."""
         run_with_restart(lambda: start(self.source), self.steps)
 

@@ -12,12 +12,13 @@ from riskloom.functions.risk import direction, feature_name, top_position
 from riskloom.models.registry import Model, active_model
 from riskloom.models.scoring import SCORE_COLUMNS, contributions, with_scores
 from riskloom.operators.skew import matching
+from riskloom.sources.files import AnyPath
 from riskloom.sources.scratch import materialize
 from riskloom.sources.store import Store
 from riskloom.streaming.batches import BatchTable, arrivals, for_each_batch
 
 
-def start_scoring(store: Store, source: object, output: BatchTable, *, drain: bool = False) -> StreamingQuery:
+def start_scoring(store: Store, source: AnyPath, output: BatchTable, *, drain: bool = False) -> StreamingQuery:
     """Append one score per snapshot; its columns are null while no usable model is active."""
 
     def score(snapshots: DataFrame, batch_id: int) -> None:
@@ -27,7 +28,7 @@ def start_scoring(store: Store, source: object, output: BatchTable, *, drain: bo
     return for_each_batch(arrivals(store.spark, source, "fraud_scores"), score, output.checkpoint, drain=drain)
 
 
-def start_alerting(store: Store, source: object, output: BatchTable, *, drain: bool = False) -> StreamingQuery:
+def start_alerting(store: Store, source: AnyPath, output: BatchTable, *, drain: bool = False) -> StreamingQuery:
     """Append one explained alert per snapshot that reaches the active model's threshold."""
 
     def alert(snapshots: DataFrame, batch_id: int) -> None:
@@ -42,10 +43,13 @@ def explained_alerts(snapshots: DataFrame, model: Model | None, stored: DataFram
     alerted = materialize(with_scores(snapshots.select("transaction_id", "feature_values"), model).where("alerted"))
     values = F.col("contributions")
     top = top_position(values, decimals=9)
-    payments = matching(stored, "id", alerted.select("transaction_id"))
+    payments = matching(stored, "id", alerted.select("transaction_id")).selectExpr(
+        "id AS transaction_id", "merchant_id", "amount", "currency"
+    )
+    merchants = matching(merchants, "id", payments.select("merchant_id"))
     return (
         alerted.withColumn("contributions", contributions(model and model.ensemble))
-        .join(payments.selectExpr("id AS transaction_id", "merchant_id", "amount", "currency"), "transaction_id", "left")
+        .join(payments, "transaction_id", "left")
         .join(merchants.selectExpr("id AS merchant_id", "external_ref AS merchant_ref"), "merchant_id", "left")
         .select(
             "transaction_id",

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.functions.clock import epoch_micros
 from riskloom.operators.monitoring import ANSWER_SECONDS
 from riskloom.schemas import TEXT, TIME, record
-from riskloom.sources.files import Location
+from riskloom.sources.files import AnyPath, Location
 from riskloom.streaming.batches import arrivals, start
 
 # How far a row may lag behind the latest one of its own stream.
@@ -44,11 +44,11 @@ def unanswered(payments: DataFrame, scores: DataFrame, heartbeats: DataFrame) ->
 class TimeoutWatch:
     """A folder with the flagged ``timeouts``, the ``heartbeats`` and the stream's checkpoint."""
 
-    def __init__(self, spark: SparkSession, folder: object):
+    def __init__(self, spark: SparkSession, folder: AnyPath):
         self.spark = spark
         self.folder = Location(spark, folder)
 
-    def start(self, payments: object, scores: object, *, drain: bool = False) -> StreamingQuery:
+    def start(self, payments: AnyPath, scores: AnyPath, *, drain: bool = False) -> StreamingQuery:
         beats = (self.folder / "heartbeats").make_folder()
         late = unanswered(
             arrivals(self.spark, payments, "stored_transactions"),

@@ -116,15 +116,18 @@ def alert(id, fraud_score_id=None, status="open", created_at=START) -> dict:
 
 
 def decision(id, alert_id, outcome, created_at=START, note=None) -> dict:
-    return {"id": id, "alert_id": alert_id, "outcome": outcome, "note": note, "reviewer_ref": "a1", "created_at": created_at}
+    verdict = {"outcome": outcome, "note": note, "reviewer_ref": "analyst"}
+    return {"id": id, "alert_id": alert_id, "created_at": created_at} | verdict
 
 
 def event(id, alert_id, event_type, created_at=START, **values) -> dict:
-    return {"id": id, "alert_id": alert_id, "event_type": event_type, "actor_ref": "a1", "created_at": created_at} | values
+    usual = {"actor_ref": "analyst", "created_at": created_at}
+    return {"id": id, "alert_id": alert_id, "event_type": event_type} | usual | values
 
 
 def command(number: int, alert_id, kind: str, **values) -> dict:
-    return {"command_id": number, "received_at": at(number), "alert_id": alert_id, "kind": kind, "actor_ref": "a1"} | values
+    usual = {"actor_ref": "analyst", "received_at": at(number)}
+    return {"command_id": number, "alert_id": alert_id, "kind": kind} | usual | values
 
 
 def stump(split: float = 500.0, below: float = -3.0, above: float = 3.0) -> str:

@@ -29,7 +29,8 @@ def test_generated_history_becomes_a_dataset(run, tmp_path):
 
 
 def test_a_request_reaches_the_dashboard(run, tmp_path):
-    tables = write_tables(tmp_path, model_versions=[model(status="candidate")], score_requests=requests(body(amount=800)))
+    sent = requests(body(amount=800))
+    tables = write_tables(tmp_path, model_versions=[model(status="candidate")], score_requests=sent)
     store = f"--store {tmp_path}/store"
     run(f"create-store {store} --tables {tables}")
     run(f"activate-model {store} --version v1")

@@ -66,6 +66,8 @@ def test_many_devices_are_estimated_well_and_missing_accounts_as_zero(spark):
     assert (last_day.accounts_1d, last_day.accounts_30d) == (0, 0)
     assert math.isclose(last_day.devices_1d, 150_000, rel_tol=0.05)
     assert math.isclose(last_day.devices_30d, 300_000, rel_tol=0.05)
+    repeated_in_one_task = rows.union(rows).repartition(1).sortWithinPartitions(F.desc("device_id"))
+    assert max(active_accounts(repeated_in_one_task).collect())[2:] == last_day[2:]
 
 
 def test_latency_counts_are_exact_and_percentiles_close_in_rank(spark, medium_tables):

@@ -19,7 +19,7 @@ def awkward_payments(count: int) -> list[dict]:
     return [
         payment(
             f"p{number}",
-            at(draw.choice([0, 0, 1, 0.000001, 0.999999]), hours=draw.randrange(3), days=15 * draw.randrange(5)),
+            at(draw.choice(seconds), hours=draw.randrange(3), days=15 * draw.randrange(5)),
             draw.choice(["0.01", "12.34", "-5.00", "9999999999999999.99", str(number)]),
             account_id=draw.choice(["busy", "busy", "busier", f"quiet-{number % 25}"]),
             ingested_at=at(draw.randrange(20)),

@@ -22,7 +22,8 @@ def test_a_burst_lasts_as_long_as_its_gaps_stay_short(spark, any_group_size):
 
 def test_each_lookalike_points_to_its_immediate_predecessor(spark, any_group_size):
     chain = [payment(f"a{n:03}", at(120 * (n // 2))) for n in range(200)]
-    others = [payment("slow", at(120 * 100 + 0.000001)), payment("dearer", amount="10.01"), payment("euro", currency="EUR")]
+    slow = payment("slow", at(120 * 100 + 0.000001))
+    others = [slow, payment("dearer", amount="10.01"), payment("euro", currency="EUR")]
     found = lookalike_payments(table(spark, "stored_transactions", chain + others))
     assert column(found, "previous_id", "transaction_id") == [row["id"] for row in chain[:-1]]
 

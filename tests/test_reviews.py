@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 
 from riskloom.functions.clock import TimeRange
-from riskloom.operators.alerts import AlertSearch, QueueKey, alert_context, alert_detail, alert_page
+from riskloom.operators.alerts import QUEUE_KEY, AlertSearch, QueueKey, alert_context, alert_detail, alert_page
 from riskloom.operators.audit import audit_alert_history, audit_timeline
 from riskloom.operators.reviews import judge_status_changes, latest_decisions, review_state
 from riskloom.plans.dashboard import dashboard, refresh_daily_summary
@@ -66,7 +66,8 @@ def test_the_status_machine_equals_stepping_through_the_commands(spark, any_grou
             status = after
     alerts = [alert(str(case), status=status) for case, (status, _) in enumerate(cases) if status]
 
-    judged = judge_status_changes(table(spark, "review_commands", commands + commands[::7]), table(spark, "alerts", alerts))
+    with_copies = table(spark, "review_commands", commands + commands[::7])
+    judged = judge_status_changes(with_copies, table(spark, "alerts", alerts))
     actual = sorted(judged.select("command_id", "result", "status_before", "status_after").collect())
     assert [row[1:] for row in actual] == expected
 
@@ -108,7 +109,7 @@ def test_a_review_leaves_a_sound_trail_even_when_all_its_times_tie(spark, store)
 def test_pages_of_tied_alerts_neither_overlap_nor_skip(store):
     search = AlertSearch(min_risk=Decimal("0.9"))
     first = rows_of(alert_page(context_of(store), search, limit=2))
-    [bookmark] = [QueueKey(row["probability"], row["created_at"], row["alert_id"]) for row in first if row["is_next_key"]]
+    [bookmark] = [QueueKey(*(row[name] for name in QUEUE_KEY)) for row in first if row["is_next_key"]]
     second = rows_of(alert_page(context_of(store), search, limit=2, after=bookmark))
     assert [(row["alert_id"], row["has_more"]) for row in first + second] == [("a3", True), ("a2", True), ("a1", False)]
 

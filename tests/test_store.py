@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from riskloom.sources import store as store_module
 from riskloom.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
+from riskloom.sources.store import CommitConflict
 from tests.builders import alert, column, decision, store_of, table
 
 
@@ -20,16 +21,29 @@ def test_the_second_of_two_writers_fails_instead_of_overwriting(spark, tmp_path)
     first = store_of(spark, tmp_path)
     second = first.latest()
     first.commit(append={"alerts": table(spark, "alerts", [alert("a")])})
-    with pytest.raises(FileExistsError):
+    with pytest.raises(CommitConflict):
         second.commit(append={"alerts": table(spark, "alerts", [alert("b")])})
     assert column(second.latest().read("alerts"), "id", "id") == ["a"]
 
 
+def test_an_overtaken_job_starts_over_on_the_new_version(spark, tmp_path):
+    store = store_of(spark, tmp_path)
+
+    def count_up(view):
+        if "count" not in view.progress:
+            store.commit(progress={"count": 10})
+        view.commit(progress={"count": view.progress.get("count", 0) + 1})
+
+    store.run_on_latest(count_up)
+    assert store.latest().progress == {"count": 11}
+
+
 def test_merging_small_folders_keeps_the_latest_version_of_each_row(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MERGE_WIDTH", 2)
     store = store_of(spark, tmp_path, alerts=[alert("a"), alert("b")])
     store.commit(append={"alerts": table(spark, "alerts", [alert("c"), alert("d")])})
-    store.commit(upsert={"alerts": table(spark, "alerts", [alert("a", status="in_review"), alert("c", status="closed")])})
+    moved = [alert("a", status="in_review"), alert("c", status="closed")]
+    store.commit(upsert={"alerts": table(spark, "alerts", moved)})
     before = store.read("alerts")
     store.commit(upsert={"alerts": table(spark, "alerts", [alert("a", status="closed")])})
     store.commit(append={"alerts": table(spark, "alerts", [alert("e")])})

@@ -121,7 +121,8 @@ def test_a_payment_times_out_unless_it_fails_or_is_scored_within_two_seconds(spa
     delays = {"at once": 0, "just in time": 2, "too slow": 2.000001, "too early": -0.000001}
     payments = [*map(payment, [*delays, "never", ""]), payment("failed", failure_code="model_unavailable")]
     write_rows(tmp_path / "payments" / "1.parquet", "stored_transactions", payments)
-    write_rows(tmp_path / "scores" / "1.parquet", "fraud_scores", [score(t, t, scored_at=at(s)) for t, s in delays.items()])
+    scores = [score(id, id, scored_at=at(delay)) for id, delay in delays.items()]
+    write_rows(tmp_path / "scores" / "1.parquet", "fraud_scores", scores)
     watch = TimeoutWatch(spark, tmp_path / "watch")
     watch.heartbeat(at(minutes=5))
     watch.start(tmp_path / "payments", tmp_path / "scores", drain=True).awaitTermination()
@@ -134,7 +135,7 @@ def test_streamed_alerts_are_the_alerted_batch_scores_with_their_top_factor(spar
         scoring.score_stored_features(spark, medium_tables)
         .where("alerted")
         .join(scoring.feature_contributions(spark, medium_tables), "score_id")
-        .join(read_table(spark, medium_tables, "fraud_scores").selectExpr("id AS score_id", "transaction_id"), "score_id"),
+        .join(snapshots.selectExpr("id AS score_id", "transaction_id"), "score_id"),
         "transaction_id",
     )
     payments = keyed(read_table(spark, medium_tables, "stored_transactions"), "id")
@@ -143,7 +144,8 @@ def test_streamed_alerts_are_the_alerted_batch_scores_with_their_top_factor(spar
     for id, row in expected.items():
         top, stored = max(FEATURE_NAMES, key=lambda name: round(abs(row[name]), 9)), payments.get(id, {})
         assert alerts[id] == {
-            **{name: row[name] for name in ("transaction_id", "probability", "risk_band", "model_version", "threshold")},
+            "transaction_id": id,
+            **{name: row[name] for name in ("probability", "risk_band", "model_version", "threshold")},
             "top_feature": top,
             "top_direction": "higher" if row[top] >= 0 else "lower",
             "amount": stored.get("amount"),

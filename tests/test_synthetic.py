@@ -20,13 +20,15 @@ def test_a_seed_gives_the_same_rows_however_they_are_partitioned(spark, configur
     configure({"spark.sql.leafNodeDefaultParallelism": 3})
     for expected, rows in zip(first, generate_history(spark, 42, 200)):
         assert_same_rows(rows_of(rows), expected)
-    assert Counter(row["scenario"] for row in first[0]) == {"normal": 195, "high_value_cross_border": 3, "rapid_velocity": 2}
-    assert [row["amount"] for row in rows_of(generate_history(spark, 43, 200)[0])] != [row["amount"] for row in first[0]]
+    scenarios = Counter(row["scenario"] for row in first[0])
+    assert scenarios == {"normal": 195, "high_value_cross_border": 3, "rapid_velocity": 2}
+    other_seed = rows_of(generate_history(spark, 43, 200)[0])
+    assert {row["amount"] for row in other_seed} != {row["amount"] for row in first[0]}
 
 
 def test_generated_history_is_valid_and_follows_its_distributions(spark):
     payments, accounts, merchants = generate_history(spark, 7, 50_000)
-    rows, owners = rows_of(chronological_split(valid_transactions(payments, accounts, merchants))), keyed(accounts, "id")
+    rows = rows_of(chronological_split(valid_transactions(payments, accounts, merchants)))
     assert Counter((row["scenario"], row["is_fraud"]) for row in rows) == {
         ("normal", False): 48_928,
         ("high_value_cross_border", True): 516,
@@ -39,7 +41,9 @@ def test_generated_history_is_valid_and_follows_its_distributions(spark):
 
     logs = [math.log(row["amount"]) for row in rows if not row["is_fraud"]]
     assert (statistics.mean(logs), statistics.stdev(logs)) == pytest.approx((3.5, 0.8), abs=0.02)
-    assert statistics.mean(row["segment"] == "small_business" for row in owners.values()) == pytest.approx(0.15, abs=0.03)
+    owners = keyed(accounts, "id")
+    business_share = statistics.mean(row["segment"] == "small_business" for row in owners.values())
+    assert business_share == pytest.approx(0.15, abs=0.03)
     homes = {(row["home_country"], row["home_region"]) for row in owners.values()}
     assert homes == {("US", "NY"), ("GB", "LND"), ("CA", "ON"), ("DE", "BE")}
 
