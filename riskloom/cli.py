@@ -9,6 +9,7 @@ import inspect
 import json
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from decimal import Decimal
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from riskloom import __version__
 from riskloom.functions.clock import TimeRange
 from riskloom.models.registry import active_model_summary
 from riskloom.models.training import DEFAULT_SEED, TreeSettings
+from riskloom.operators import alerts
 from riskloom.plans import chain, dashboard, features, intake, reference, reviews, serving, training, validation
 from riskloom.schemas import TABLES
 from riskloom.session import build_session
@@ -36,6 +38,10 @@ def _parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(path)
 
 
+def _alert_context(store: Store) -> DataFrame:
+    return alerts.alert_context(*store.read_all("alerts", "fraud_scores", "stored_transactions", "merchants"))
+
+
 def _brief(manifest: dict) -> dict:
     return {key: manifest[key] for key in ("dataset_id", "row_count", "fraud_count", "rejected_count")}
 
@@ -135,6 +141,39 @@ def review(spark, store: str, commands: str):
     reviews.apply_commands(Store(spark, store), _parquet(spark, commands, "review_commands"))
 
 
+def show_payment(spark, store: str, id: str):
+    """Look up the scoring result of a payment."""
+    tables = Store(spark, store).read_all("stored_transactions", "fraud_scores", "model_versions", "alerts")
+    return alerts.transaction_results(*tables, ids=spark.sql("SELECT :id", {"id": id}))
+
+
+def show_queue(
+    spark,
+    store: str,
+    start: datetime,
+    end: datetime,
+    status: str = "",
+    min_risk: Decimal = Decimal(0),
+    merchant: str = "",
+    channel: str = "",
+    country: str = "",
+    limit: int = 50,
+    after: str = "",
+):
+    """List a page of the alerts raised in a period; continue after the id of a page's last alert."""
+    context = _alert_context(Store(spark, store))
+    search = alerts.AlertSearch(TimeRange(start, end), status, min_risk, merchant, channel, country)
+    return alerts.alert_page(context, search, limit, alerts.QueueKey.of(context, after) if after else None)
+
+
+def show_alert(spark, store: str, id: str):
+    """Show the case file of an alert."""
+    view = Store(spark, store)
+    about_alerts = [_alert_context(view), *view.read_all("alert_history", "review_decisions")]
+    context, history, decisions = (rows.where(rows["alert_id"] == id) for rows in about_alerts)
+    return alerts.alert_detail(context, view.read("model_versions"), history, decisions)
+
+
 def show_dashboard(spark, store: str, start: datetime, end: datetime):
     """Summarize the payments of a period; both bounds need a time zone."""
     return dashboard.dashboard(Store(spark, store), TimeRange(start, end))
@@ -205,6 +244,9 @@ COMMANDS = (
     rescore,
     raise_alerts,
     review,
+    show_payment,
+    show_queue,
+    show_alert,
     show_dashboard,
     refresh_summary,
     audit,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.identity import derived_id
-from riskloom.operators.skew import Ordering, join_summary, matching
+from riskloom.operators.skew import Ordering, matching
 from riskloom.schemas import ALERT_STATUSES, OUTCOMES
 
 COMMAND_ORDER = ("received_at", "command_id")
@@ -47,7 +47,7 @@ def latest_outcomes(decisions: DataFrame) -> DataFrame:
 
 def _with_stored_status(commands: DataFrame, alerts: DataFrame) -> DataFrame:
     named = matching(alerts, "id", commands.select("alert_id"))
-    return join_summary(commands, named.selectExpr("id AS alert_id", "status AS _stored"), "alert_id")
+    return commands.join(named.selectExpr("id AS alert_id", "status AS _stored"), "alert_id", "left")
 
 
 def judge_status_changes(commands: DataFrame, alerts: DataFrame) -> DataFrame:

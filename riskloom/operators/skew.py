@@ -27,6 +27,7 @@ _SAMPLES_PER_OVERSIZED_GROUP = 32
 _SAMPLES_PER_CUT = 8
 _SLICES_PER_CORE = 8
 _SEED = 17
+_WHOLE_TABLE = 0
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -36,7 +37,7 @@ def slice_rows(spark: SparkSession) -> int:
 
 def _group_hash(keys: Sequence[str]) -> Column:
     # A collision only makes a small group be treated as carefully as a large one.
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+    return F.xxhash64(*keys) if keys else F.lit(_WHOLE_TABLE).cast("long")
 
 
 def in_groups(keys: Sequence[str], hashes: Iterable[int]) -> Column:
@@ -67,9 +68,10 @@ def matching(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """The rows of a table whose ``column`` is among ``keys``, a one-column table.
 
     An outer or anti join can only broadcast its right side. Narrowing a large table like this
-    first lets Spark serve a small batch without shuffling the table.
+    first lets Spark serve a small batch without shuffling the table. A plain join on the same
+    column may follow and can still split a hot key.
     """
-    return table.join(keys.toDF("_key").distinct(), F.col(column) == F.col("_key"), "left_semi")
+    return join_summary(table, keys.toDF(column).distinct(), column, "left_semi")
 
 
 def unseen(rows: DataFrame, ledger: DataFrame, key: str) -> DataFrame:
@@ -93,7 +95,13 @@ class Ordering:
 
         Without keys the whole table is one group, which is always cut.
         """
-        return cls.cutting(oversized_groups(rows, keys) if keys else {0: rows.count()}, rows, keys, order)
+        if not keys:
+            return cls.of_whole_table(rows, order, rows.count())
+        return cls.cutting(oversized_groups(rows, keys), rows, keys, order)
+
+    @classmethod
+    def of_whole_table(cls, rows: DataFrame, order: Sequence[str], count: int) -> "Ordering":
+        return cls.cutting({_WHOLE_TABLE: count}, rows, [], order)
 
     @classmethod
     def cutting(
@@ -136,6 +144,22 @@ class Ordering:
             rows = rows.withColumn(name, 2 * number + F.when(F.get(midpoints, number) <= position, 1).otherwise(0))
         return rows.withColumn(name, computed_once(F.when(position.isNotNull(), number))).drop("_position")
 
+    def rows_at(self, rows: DataFrame, positions: Sequence[int]) -> DataFrame:
+        """The rows of a whole table at the given places, from 0, each with its ``position``.
+
+        Slices are only counted; just the ones that hold a wanted row are sorted.
+        """
+        sliced = self.with_slice(rows, "_slice")
+        first_places, start = {}, 0
+        for number, size in sorted(sliced.groupBy("_slice").count().collect()):
+            if any(start <= position < start + size for position in positions):
+                first_places[number] = start
+            start += size
+        first_place = F.coalesce(*(F.when(F.col("_slice") == n, place) for n, place in first_places.items()))
+        place_in_slice = F.row_number().over(Window.partitionBy("_slice").orderBy(*self.order)) - 1
+        placed = sliced.where(first_place.isNotNull()).withColumn("position", first_place.cast("long") + place_in_slice)
+        return placed.where(F.col("position").isin(*positions)).drop("_slice")
+
     def running(
         self,
         rows: DataFrame,

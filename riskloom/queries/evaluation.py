@@ -10,7 +10,7 @@ from riskloom.models.registry import active_model, usable_models
 from riskloom.models.scoring import probabilities_by_version
 from riskloom.operators import evaluation, monitoring
 from riskloom.operators.features import features_from_raw
-from riskloom.operators.splits import chronological_split
+from riskloom.operators.splits import with_split
 from riskloom.queries.features import SPLIT_FEATURES_SQL
 from riskloom.queries.reviews import LATEST_DECISIONS_SQL
 from riskloom.queries.scoring import HISTORY_VERDICTS_SQL, SNAPSHOT_INPUTS_SQL, STAGED_MARGINS_SQL
@@ -137,7 +137,7 @@ def holdout_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """All usable models on the same test split, each at a threshold chosen on validation."""
     ensembles = {model.version: model.ensemble for model in usable_models(read_table(spark, folder, "model_versions"))}
     features = features_from_raw(*read_history(spark, folder)).withColumn("feature_values", feature_values())
-    rows = chronological_split(features.select("id", "event_time", "is_fraud", "feature_values"))
+    rows = with_split(features.select("id", "event_time", "is_fraud", "feature_values"))
     held_out = rows.where(F.col("split") != "train")
     return evaluation.holdout_report(probabilities_by_version(held_out, ensembles), ensembles)
 

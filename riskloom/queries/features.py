@@ -196,7 +196,7 @@ SPLIT_FEATURES_SQL = f"SELECT f.*, split FROM ({TRAINING_FEATURES_SQL}) f JOIN (
 def split_class_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The bounds and label counts of the splits, and the class weights that training uses."""
     valid = valid_transactions(*read_history(spark, folder)).select("id", "event_time", "is_fraud")
-    return splits.class_weights(splits.chronological_split(valid))
+    return splits.class_weights(splits.with_split(valid))
 
 
 CLASS_WEIGHTS_SQL = f"""
@@ -219,7 +219,7 @@ FROM counts LEFT JOIN train USING (split, is_fraud)
 def feature_shift_by_split(spark: SparkSession, folder: str) -> DataFrame:
     """How far each feature's distribution moves from the train split to the later ones."""
     features = features_from_raw(*read_history(spark, folder)).select("id", "event_time", *FEATURE_NAMES)
-    return splits.feature_shift(splits.chronological_split(features))
+    return splits.feature_shift(splits.with_split(features))
 
 
 FEATURE_SHIFT_SQL = f"""

@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of every column costs more than planning a small batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream's batches repeat the same plans, whose generated classes outnumber the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a date folder is too little work for a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.ui.enabled": "false",
 }
 

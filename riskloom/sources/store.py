@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_together
+from riskloom.operators.skew import join_summary
 from riskloom.schemas import STORE_TABLES
 from riskloom.sources.files import AnyPath, Location
 from riskloom.sources.tables import small_table
@@ -153,4 +154,4 @@ class Store:
         versions = reduce(DataFrame.unionByName, updates)
         newest_first = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_at")))
         current = versions.withColumn("_rank", newest_first).where(F.col("_rank") == 1).drop("_at", "_rank")
-        return rows.join(versions.select(key), key, "left_anti").unionByName(current)
+        return join_summary(rows, versions.select(key), key, "left_anti").unionByName(current)

@@ -3,7 +3,7 @@ import json
 import pytest
 
 from riskloom.cli import COMMANDS, main
-from tests.builders import body, model, requests, write_tables
+from tests.builders import body, model, requests, uuid, write_tables
 
 
 @pytest.fixture
@@ -28,7 +28,7 @@ def test_generated_history_becomes_a_dataset(run, tmp_path):
     assert (built["row_count"], built["fraud_count"], built["rejected_count"]) == (300, 7, 0)
 
 
-def test_a_request_reaches_the_dashboard(run, tmp_path):
+def test_a_request_reaches_the_dashboard_and_the_queue(run, tmp_path):
     sent = requests(body(amount=800))
     tables = write_tables(tmp_path, model_versions=[model(status="candidate")], score_requests=sent)
     store = f"--store {tmp_path}/store"
@@ -37,5 +37,12 @@ def test_a_request_reaches_the_dashboard(run, tmp_path):
     run(f"take-in {store} --requests {tables}/score_requests.parquet")
     [summary] = run(f"show-dashboard {store} --start 2026-01-01T00:00Z --end 2026-01-02T00:00Z")
     assert (summary["alert_count"], summary["amount_at_risk"]) == (1, "800.00")
+
+    queue = f"show-queue {store} --start 2026-01-01T00:00Z --end 2026-01-02T00:00Z --status open --min-risk 0.9"
+    [waiting] = run(queue)
+    assert run(f"{queue} --after {waiting['alert_id']}") == []
+    assert run(f"show-payment {store} --id {uuid(1)}")[0]["alert_id"] == waiting["alert_id"]
+    assert run(f"show-payment {store} --id {uuid(2)}")[0]["status"] == "not_found"
+    assert run(f"show-alert {store} --id {waiting['alert_id']}")[0]["history"][0]["event_type"] == "created"
     with pytest.raises(ValueError, match="time zone"):
         run(f"show-dashboard {store} --start 2026-01-01T00:00 --end 2026-01-02T00:00Z")
