@@ -16,6 +16,7 @@ HOUR, MONTH = timedelta(hours=1), timedelta(days=30)
 def awkward_payments(count: int) -> list[dict]:
     """Two busy accounts among quiet ones, with ties, exact span gaps, any arrival order and huge sums."""
     draw = random.Random(count)
+    seconds = [0, 0, 1, 0.000001, 0.999999, 59, 60, 1234, 1235, 3599]
     return [
         payment(
             f"p{number}",

@@ -131,6 +131,7 @@ def test_a_payment_times_out_unless_it_fails_or_is_scored_within_two_seconds(spa
 
 def test_streamed_alerts_are_the_alerted_batch_scores_with_their_top_factor(spark, medium_tables):
     alerts = keyed(streams.stream_score_alerts(spark, medium_tables), "transaction_id")
+    snapshots = read_table(spark, medium_tables, "fraud_scores")
     expected = keyed(
         scoring.score_stored_features(spark, medium_tables)
         .where("alerted")
