@@ -23,7 +23,8 @@ from riskloom.plans import chain, dashboard, features, intake, reference, review
 from riskloom.schemas import TABLES
 from riskloom.session import build_session
 from riskloom.sources.dataset import FeatureDataset
-from riskloom.sources.snapshot import Snapshot
+from riskloom.sources.deliveries import read_delivery
+from riskloom.sources.snapshot import DATASETS, Snapshot, scan_jsonl
 from riskloom.sources.store import Store
 from riskloom.sources.synthetic import generate_history
 from riskloom.sources.tables import read_history
@@ -56,6 +57,12 @@ def export_snapshot(spark, tables: str, output: str):
     return Snapshot(spark, output).write(*read_history(spark, tables)).manifest()
 
 
+def import_snapshot(spark, source: str, output: str):
+    """Make a snapshot of a folder's accounts.jsonl, merchants.jsonl and transactions.jsonl."""
+    tables = {name: scan_jsonl(spark, f"{source}/{name}.jsonl", schema) for name, schema in DATASETS.items()}
+    return Snapshot(spark, output).write(**tables).manifest()
+
+
 def build_features(spark, snapshot: str, output: str):
     """Validate a snapshot and build the feature dataset."""
     return _brief(features.build_feature_dataset(spark, snapshot, output).manifest())
@@ -68,7 +75,7 @@ def backfill(spark, dataset: str, first: date, last: date):
 
 def merge_delivery(spark, dataset: str, delivery: str):
     """Merge late and resent payments into the feature dataset."""
-    return _brief(features.merge_delivery(FeatureDataset(spark, dataset), _parquet(spark, delivery, "snapshot_lines")))
+    return _brief(features.merge_delivery(FeatureDataset(spark, dataset), read_delivery(spark, delivery)))
 
 
 def create_store(spark, store: str, tables: str):
@@ -118,7 +125,7 @@ def replay_quarantine(spark, store: str):
 
 def upsert_reference(spark, store: str, delivery: str):
     """Insert or update delivered accounts and merchants."""
-    reference.upsert_reference_data(Store(spark, store), _parquet(spark, delivery, "snapshot_lines"), datetime.now(UTC))
+    reference.upsert_reference_data(Store(spark, store), read_delivery(spark, delivery), datetime.now(UTC))
 
 
 def take_in(spark, store: str, requests: str):
@@ -228,6 +235,7 @@ def stream_timeouts(spark, payments: str, scores: str, output: str, drain: bool
 COMMANDS = (
     generate,
     export_snapshot,
+    import_snapshot,
     build_features,
     backfill,
     merge_delivery,

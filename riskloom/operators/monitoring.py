@@ -17,7 +17,7 @@ from riskloom.sources.scratch import materialize
 ANSWER_GOAL_PERCENT = 99
 ANSWER_SECONDS = 2
 # A percentile's rank is off by one part in this many at most.
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 4_000
 # Distinct-count sketches of 2**14 registers have a standard error below 1%.
 SKETCH_BITS = 14
 
@@ -95,6 +95,11 @@ def detection_rates(scored_features: DataFrame) -> DataFrame:
     )
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Every task sends a sketch per group to one reducer, so tie their number to the cluster's size."""
+    return rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def feature_quantiles(scores: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
     """Approximate percentiles of each served feature's finite values, per model."""
 
@@ -109,7 +114,8 @@ def feature_quantiles(scores: DataFrame, percentiles: Sequence[int] = (1, 25, 50
 
     estimates = F.map_from_arrays(F.lit(list(percentiles)), "profile.estimates")
     return (
-        scores.groupBy("model_version_id")
+        _in_few_tasks(scores)
+        .groupBy("model_version_id")
         .agg(*map(profile, FEATURE_NAMES))
         .unpivot("model_version_id", None, "feature", "profile")
         .select("*", F.explode(estimates).alias("percentile", "estimate"))
@@ -125,7 +131,7 @@ def active_accounts(transactions: DataFrame, days: int = 30) -> DataFrame:
     counted = {"accounts": "account_id", "devices": "device_id"}
     sketches = (F.hll_sketch_agg(F.nullif(F.col(c), F.lit("")), SKETCH_BITS).alias(n) for n, c in counted.items())
     daily = (
-        transactions.where(F.isnotnull("event_time"))
+        _in_few_tasks(transactions.where(F.isnotnull("event_time")))
         .groupBy(utc_date("event_time").alias("day"))
         .agg(F.count("*").alias("rows"), *sketches)
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))

@@ -36,6 +36,15 @@ def test_feature_quantiles_are_close_in_rank(spark, medium_tables):
         assert_near_rank(row.estimate, finite, row.percentile / 100)
 
 
+def test_quantiles_merged_from_many_tasks_stay_close_in_rank(spark):
+    count = 200_000
+    scrambled = (F.col("id") * 7919 % count + 1).cast("double")
+    values = F.struct(*(scrambled.alias(name) for name in FEATURE_NAMES))
+    scores = spark.range(0, count, 1, 40).select(F.lit("m").alias("model_version_id"), values.alias("feature_values"))
+    for row in feature_quantiles(scores).collect():
+        assert abs(row.estimate - count * row.percentile / 100) <= 0.001 * count + 1
+
+
 def test_a_feature_without_finite_values_has_no_quantiles(spark):
     rows = [score(str(value), "t", feature_values=snapshot(amount=value)) for value in (None, math.nan, -math.inf)]
     profile = feature_quantiles(table(spark, "fraud_scores", rows)).collect()

@@ -14,7 +14,7 @@ from riskloom.operators.quality import (
 from riskloom.plans.reference import upsert_reference_data
 from riskloom.plans.validation import replay_quarantine, validate_history
 from riskloom.schemas import TRANSACTION_COLUMNS
-from riskloom.sources.deliveries import scan_transaction_lines
+from riskloom.sources.deliveries import read_delivery, scan_transaction_lines
 from tests.builders import ACCOUNT, START, account, at, column, history, keyed, line, lines, payment, store_of, table
 from tests.comparison import assert_same_rows, rows_of
 
@@ -111,6 +111,16 @@ def test_corrupt_lines_stay_and_blank_lines_go(spark):
     assert scanned.count() == len(damaged)
 
 
+def test_lines_keep_the_order_of_their_file_across_blocks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 100})
+    texts = [str(n) * (n % 5) for n in range(400)]
+    for name in ("accounts.jsonl", "transactions.jsonl"):
+        (tmp_path / name).write_text("\n".join(texts))
+    delivered = sorted(keyed(read_delivery(spark, tmp_path), "line_id").items())
+    assert [row["line"] for _, row in delivered if row["file_name"] == "accounts.jsonl"] == texts
+    assert len(delivered) == 2 * len(texts)
+
+
 def test_reference_lines_upsert_repeatably_and_release_their_payments_once(spark, tmp_path):
     held = [payment("waits", account_id="new"), payment("waits too", account_id="new", merchant_id="none")]
     store = store_of(spark, tmp_path, raw_transactions=[payment("fine"), payment("free", amount="0.00"), *held])
