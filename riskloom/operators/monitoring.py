@@ -35,7 +35,7 @@ def alert_labels(alerts: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def analyst_label_metrics(alerts: DataFrame, scores: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Each model's alerts measured against final verdicts; the rest are counted but not judged."""
+    """Each model's alerts measured against final verdicts; the rest are counted but not checked."""
     by = ["model_version_id"]
     labelled = alert_labels(alerts, decisions).withColumnRenamed("analyst_label", "is_fraud").join(scores, "id")
     steps = accumulate_steps(materialize(score_steps(labelled, by, F.count("*").alias("alerts"))), by)

@@ -120,7 +120,7 @@ def valid_transactions(transactions: DataFrame, accounts: DataFrame, merchants:
 
 
 def recheck_quarantine(quarantine: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Judge rows held for an unknown reference again: ``old_reason``, ``new_reason``, ``released``.
+    """Check rows held for an unknown reference again: ``old_reason``, ``new_reason``, ``released``.
 
     Such a row is already the first copy of its id, so the rest of the history is not needed.
     """

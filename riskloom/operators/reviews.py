@@ -50,7 +50,7 @@ def _with_stored_status(commands: DataFrame, alerts: DataFrame) -> DataFrame:
     return commands.join(named.selectExpr("id AS alert_id", "status AS _stored"), "alert_id", "left")
 
 
-def judge_status_changes(commands: DataFrame, alerts: DataFrame) -> DataFrame:
+def resolve_status_changes(commands: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each distinct status command with its ``result``, the status around it and its event type.
 
     Every move between two statuses is allowed, except from closed to in_review. So a request for
@@ -94,7 +94,7 @@ def judge_status_changes(commands: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
-def judge_decisions(commands: DataFrame, alerts: DataFrame) -> DataFrame:
+def resolve_decisions(commands: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each distinct decision command with its ``result``. The alert's status does not matter."""
     wanted = commands.where(F.col("kind") == "decision").drop("target_status").distinct()
     outcome, accepted = F.col("outcome"), F.col("result") == "accepted"
@@ -113,18 +113,18 @@ def judge_decisions(commands: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
-def judge_commands(commands: DataFrame, alerts: DataFrame) -> DataFrame:
+def resolve_commands(commands: DataFrame, alerts: DataFrame) -> DataFrame:
     """Every distinct command with its ``result``; one of another kind is an ``unknown_kind``."""
     others = commands.where(~F.col("kind").isin("status", "decision")).select("command_id", "alert_id", "kind")
     return (
-        judge_status_changes(commands, alerts)
-        .unionByName(judge_decisions(commands, alerts), allowMissingColumns=True)
+        resolve_status_changes(commands, alerts)
+        .unionByName(resolve_decisions(commands, alerts), allowMissingColumns=True)
         .unionByName(others.distinct().withColumn("result", F.lit("unknown_kind")), allowMissingColumns=True)
     )
 
 
-def decision_records(judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnotnull("decision_id")).select(
+def decision_records(resolved: DataFrame) -> DataFrame:
+    return resolved.where(F.isnotnull("decision_id")).select(
         F.col("decision_id").alias("id"),
         "alert_id",
         "outcome",
@@ -135,9 +135,9 @@ def decision_records(judged: DataFrame) -> DataFrame:
     )
 
 
-def command_events(judged: DataFrame) -> DataFrame:
+def command_events(resolved: DataFrame) -> DataFrame:
     """One audit event for each accepted command."""
-    return judged.where(F.col("result") == "accepted").select(
+    return resolved.where(F.col("result") == "accepted").select(
         derived_id("command", F.col("command_id")).alias("id"),
         "alert_id",
         "event_type",
@@ -150,10 +150,10 @@ def command_events(judged: DataFrame) -> DataFrame:
     )
 
 
-def moved_alerts(judged: DataFrame, alerts: DataFrame) -> DataFrame:
+def moved_alerts(resolved: DataFrame, alerts: DataFrame) -> DataFrame:
     """The alerts that accepted a status command, as the last such command left them."""
     last_moves = (
-        judged.where((F.col("kind") == "status") & (F.col("result") == "accepted"))
+        resolved.where((F.col("kind") == "status") & (F.col("result") == "accepted"))
         .groupBy(F.col("alert_id").alias("id"))
         .agg(F.max(F.struct(*COMMAND_ORDER, "status_after")).alias("move"))
     )

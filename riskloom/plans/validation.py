@@ -1,4 +1,4 @@
-"""Jobs that judge stored data: quarantining raw payments, releasing them, and auditing the store."""
+"""Jobs that check stored data: quarantining raw payments, releasing them, and auditing the store."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from riskloom.sources.store import Store
 
 
 def validate_history(store: Store) -> None:
-    """Replace ``valid_transactions`` and the ``quarantine`` by a fresh judgement of the raw rows."""
+    """Replace ``valid_transactions`` and the ``quarantine`` by a fresh check of the raw rows."""
     checked = quality_rules(*store.read_all("raw_transactions", "accounts", "merchants"))
     route = F.when(F.isnull("quarantine_reason"), "valid_transactions").otherwise("quarantine")
     rows = checked.select(*TRANSACTION_COLUMNS, "quarantine_reason")

@@ -122,7 +122,7 @@ FROM (
 
 
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Payments held for an unknown reference, judged again after the next delivery of references."""
+    """Payments held for an unknown reference, checked again after the next delivery of references."""
     store = fresh_store(spark, folder)
     validate_history(store)
     upsert_reference_data(store, store.read("snapshot_lines"), STORE_TIME)

@@ -24,8 +24,8 @@ QUALIFY row_number() OVER (alert ORDER BY created_at DESC, id DESC) = 1
 
 def apply_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the status machine accepts each status command, taken in order."""
-    judged = reviews.judge_status_changes(*read_tables(spark, folder, "review_commands", "alerts"))
-    return judged.select("command_id", "alert_id", "result", "status_before", "status_after", "event_type")
+    resolved = reviews.resolve_status_changes(*read_tables(spark, folder, "review_commands", "alerts"))
+    return resolved.select("command_id", "alert_id", "result", "status_before", "status_after", "event_type")
 
 
 STATUS_CHANGES_SQL = """
@@ -62,7 +62,7 @@ def record_decisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RECORDED_DECISIONS_SQL = """
-WITH judged AS (
+WITH resolved AS (
     SELECT DISTINCT *, CASE
         WHEN (outcome IN ('confirmed_fraud', 'legitimate', 'needs_review')) IS NOT TRUE THEN 'invalid_outcome'
         WHEN length(note) > 2000 THEN 'note_too_long'
@@ -72,12 +72,12 @@ WITH judged AS (
 ), appended AS (
     SELECT command_id, printf('%s-%s-5%s-%x%s-%s',
             h[1:8], h[9:12], h[14:16], ('0x' || h[17])::int % 4 + 8, h[18:20], h[21:32]) AS decision_id,
-        (SELECT count(*) FROM review_decisions d WHERE d.alert_id = judged.alert_id)
+        (SELECT count(*) FROM review_decisions d WHERE d.alert_id = resolved.alert_id)
             + row_number() OVER (PARTITION BY alert_id ORDER BY received_at, command_id) AS decision_number,
         outcome, note, actor_ref AS reviewer_ref, received_at AS created_at
-    FROM judged WHERE result = 'accepted'
+    FROM resolved WHERE result = 'accepted'
 )
-FROM (SELECT command_id, alert_id, result FROM judged) LEFT JOIN appended USING (command_id)
+FROM (SELECT command_id, alert_id, result FROM resolved) LEFT JOIN appended USING (command_id)
 """
 
 

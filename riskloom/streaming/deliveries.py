@@ -57,7 +57,7 @@ class DeliveryRouter:
         )
         ranked = join_summary(scanned, first_lines, "id").withColumn("is_duplicate", F.expr("line_id > first_line"))
         reason = F.col("quarantine_reason")
-        judged = materialize(
+        checked = materialize(
             assign_reasons(ranked, *references_of(scanned, accounts, merchants)).withColumns(
                 {
                     "quarantine_reason": F.when(F.col("corrupt"), "corrupt_line").otherwise(reason),
@@ -69,9 +69,9 @@ class DeliveryRouter:
         run_together(
             self.spark,
             [
-                lambda: self._write("valid", judged.where(reason.isNull()).hint("rebalance", "event_date")),
-                lambda: self._write("quarantine", judged.where(reason.isNotNull())),
-                lambda: self._write("first_lines", judged.where("line_id = first_line")),
+                lambda: self._write("valid", checked.where(reason.isNull()).hint("rebalance", "event_date")),
+                lambda: self._write("quarantine", checked.where(reason.isNotNull())),
+                lambda: self._write("first_lines", checked.where("line_id = first_line")),
             ],
         )
 
