@@ -36,8 +36,9 @@ def replay_quarantine(store: Store) -> DataFrame:
 
 
 def audit_store(store: Store, output: AnyPath) -> DataFrame:
-    """Write the ids of the rows that break a constraint to ``output``, and count them by rule."""
+    """Write the ids of the rows that break a constraint to ``output/violations``; count them by rule."""
+    path = f"{output}/violations"
     with scratch_scope():
         violations = integrity_violations({name: store.read(name) for name in UNIQUE_COLUMNS})
-        violations.write.parquet(str(output), "overwrite")
-    return violation_counts(store.spark.read.schema(violations.schema).parquet(str(output)))
+        violations.write.parquet(path, "overwrite")
+    return violation_counts(store.spark.read.schema(violations.schema).parquet(path))

@@ -188,7 +188,7 @@ FROM digests
 
 def audit_store_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """How often each key, reference and one-active-model rule of the store is broken."""
-    return audit_store(fresh_store(spark, folder), scratch_folder(spark, "audit") / "violations")
+    return audit_store(fresh_store(spark, folder), scratch_folder(spark, "audit"))
 
 
 INTEGRITY_SQL = """

@@ -16,6 +16,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Listing a date folder is too little work for a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -22,8 +22,9 @@ def shared_folder(spark: SparkSession) -> Location:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
-        folder = context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="riskloom-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     return Location(spark, folder)
 
 
@@ -57,3 +58,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = str(scratch_folder(rows.sparkSession, "table") / "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows whose partitions and order must stay as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

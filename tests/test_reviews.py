@@ -161,7 +161,7 @@ def test_the_audit_names_each_row_that_breaks_a_rule(spark, tmp_path):
         model_versions=[model("v1"), model("v2"), model("v3")],
         alert_history=[event("e1", "gone", "created")],
     )
-    counts = {row[:3]: row.violations for row in audit_store(broken, tmp_path / "violations").collect()}
+    counts = {row[:3]: row.violations for row in audit_store(broken, tmp_path).collect()}
     assert (len(counts), sum(counts.values()), counts["model_versions", "status", "one_active"]) == (40, 6, 2)
     assert {row[:4] for row in spark.read.parquet(str(tmp_path / "violations")).collect()} == {
         ("accounts", "external_ref", "unique", "b"),

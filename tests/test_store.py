@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +61,11 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
         inside = scratch_folder(spark, "temporary")
         assert str(shared_folder(spark)).removeprefix("file:") in materialize(spark.range(3)).inputFiles()[0]
     assert outside.exists() and not inside.exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = master
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
