@@ -153,6 +153,15 @@ def test_a_refresh_rewrites_only_the_dates_that_new_rows_touch(spark, store):
     assert spark.read.parquet(*set(summary.inputFiles()) - files).count() == 1
 
 
+def test_a_refresh_finds_payments_that_were_stored_after_a_later_decision(spark, store):
+    verdict = decision("d", "a1", "legitimate", at(days=9))
+    store.commit(append={"review_decisions": table(spark, "review_decisions", [verdict])})
+    refresh_daily_summary(store)
+    store.commit(append={"stored_transactions": table(spark, "stored_transactions", [payment("t4", at(hours=1))])})
+    refresh_daily_summary(store)
+    assert column(store.read("daily_summary"), "transaction_count", "event_date") == [4]
+
+
 def test_the_audit_names_each_row_that_breaks_a_rule(spark, tmp_path):
     broken = store_of(
         spark,
