@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from riskloom.llm.arrays import KeyTable, offsets_of, pair_keys, run_offsets
+from riskloom.llm.arrays import KeyTable, mix, offsets_of, pair_keys, run_offsets
 
 # A rule takes the room of three symbols: two parts and a length.
 MIN_USES = 4
@@ -75,7 +75,9 @@ def _choose_replacements(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     runs = run_offsets(ordered)
     counts = np.diff(runs)
     frequent = np.flatnonzero(counts >= MIN_USES)
-    candidates = ordered[runs[frequent[np.argsort(counts[frequent], kind="stable")]]]
+    candidates = ordered[runs[frequent]]
+    # Ties are broken by a hash: in order of ids, a rising passage would have just one winner.
+    candidates = candidates[np.lexsort([mix(candidates.view(np.uint64)), counts[frequent]])]
     priority = KeyTable(candidates, np.arange(len(candidates), dtype=np.int32), -1).get(keys)
 
     # In a run of one symbol the pair overlaps itself, so every second occurrence stands back.
