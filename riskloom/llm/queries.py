@@ -1,13 +1,16 @@
 """The corpus operators applied to a folder of tables, each a function of ``(spark, folder)``.
 
-A constant ending in ``_SQL`` states a result, or the part of it that SQL can, in DuckDB's dialect.
+A constant ending in ``_SQL`` states the result of the function before it in DuckDB's dialect.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.byte_bpe import decode_documents, encode_documents
 from riskloom.llm.decontamination import flag_contamination
+from riskloom.llm.documents import WORD
 from riskloom.llm.jaccard_join import JaccardJoin
 from riskloom.llm.language_id import LanguageModel
 from riskloom.llm.line_dedup import drop_frequent_lines
@@ -29,6 +32,7 @@ URL_RULES = (
     UrlRule("block", "example.com", "/de/"),
     UrlRule("allow", "org", "/fr/"),
 )
+_TO_LOWER = f"'{ascii_uppercase}', '{ascii_lowercase}'"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -58,6 +62,26 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return JaccardJoin.of(read_corpus_table(spark, folder)).components().select("doc_id", "n_shingles", "component_id")
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), {_TO_LOWER}), '{WORD}') AS w FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(w[n:n + 4], ' ') FOR n IN range(1, greatest(2, len(w) - 3))]) AS s
+    FROM words WHERE len(w) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (s)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reached.doc_id) AS n_shingles, min(other) AS component_id
+FROM reached GROUP BY doc_id
+"""
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is good, by a model that has not seen the labels of the ``held_out`` fifth."""
     docs, held_out = read_corpus_table(spark, folder), _in_fold(0, 5)
@@ -101,6 +125,20 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+DEDUPLICATED_LINES_SQL = rf"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+), judged AS (
+    SELECT *, key != '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS dropped
+    FROM (SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'), {_TO_LOWER}) AS key FROM lines)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds benchmark text, how much, and from which item."""
     benchmark = read_corpus_table(spark, folder, "benchmark")

@@ -22,6 +22,8 @@ from riskloom.sources.scratch import materialize
 COMMON_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "org.uk")
 # The range of the correlation between pages of one node; a prior is worth 1 / correlation - 1 pages.
 _MIN_CORRELATION, _MAX_CORRELATION = 0.001, 0.5
+# A weaker prior than the uniform one expects hosts to be all bad or all good, and would convict on a page or two.
+_MIN_PRIOR_PAGES = 2.0
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
 
 
@@ -144,7 +146,7 @@ def _posteriors(nodes: DataFrame, key: str) -> DataFrame:
     this level stray from their parents is fitted to all of them by the method of moments.
     """
     bad, good = F.col("bad").cast("double"), F.col("good").cast("double")
-    floor = F.lit(_MIN_CORRELATION)
+    floor = F.lit(1e-9)
     mean, weight = _mean_and_weight(F.greatest(F.col("alpha") - bad, floor), F.greatest(F.col("beta") - good, floor))
     pages, variance, doubt = bad + good, mean * (1 - mean), 1 / (weight + 1)
     # A beta-binomial count has variance n p (1 - p) (1 + (n - 1) r); r joins doubt and correlation.
@@ -153,6 +155,6 @@ def _posteriors(nodes: DataFrame, key: str) -> DataFrame:
     [correlation] = nodes.where(pages > 1).agg(F.coalesce(fitted, F.lit(_MAX_CORRELATION))).first()
     correlation = min(max(correlation, _MIN_CORRELATION), _MAX_CORRELATION)
 
-    prior_weight = 1 / (correlation + (1 - correlation) * doubt) - 1
+    prior_weight = F.greatest(1 / (correlation + (1 - correlation) * doubt) - 1, F.lit(_MIN_PRIOR_PAGES))
     alpha, beta = prior_weight * mean + bad, prior_weight * (1 - mean) + good
     return materialize(nodes.select(key, alpha.alias("alpha"), beta.alias("beta")))

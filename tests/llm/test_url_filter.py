@@ -38,9 +38,12 @@ def test_evidence_is_shared_within_a_registered_domain(spark):
     outcomes = [row for site in range(20) for part in "ab" for row in record(f"{part}.site{site}.co.uk", 1, 19)]
     outcomes += [row for part in range(8) for row in record(f"h{part}.farm.co.uk", 19, 1)]
     outcomes += record("once.co.uk", 1, 0) + record("honest.farm.co.uk", 0, 200) + record("spam.org", 90, 2)
+    outcomes += record("young.farm.co.uk", 3, 0) + record("young.site1.co.uk", 3, 0)
     cases = {
         "https://h1.farm.co.uk/": "block",
-        "https://user@never-seen.farm.co.uk:8080/": "block",
+        "https://young.farm.co.uk/": "block",
+        "https://young.site1.co.uk/": "allow",
+        "https://user@never-seen.farm.co.uk:8080/": "allow",
         "https://honest.farm.co.uk/": "allow",
         "https://once.co.uk/": "allow",
         "https://never-seen.co.uk/": "allow",
@@ -50,6 +53,9 @@ def test_evidence_is_shared_within_a_registered_domain(spark):
     }
     verdicts = filter_urls(table(spark, PAGES, enumerate(cases)), table(spark, OUTCOMES, outcomes), URL_RULES)
     assert [verdict for _, verdict in values(verdicts, "page_id", "verdict")] == list(cases.values())
+    # One of the farm's hosts is honest, so an unseen one is suspect but not certain to be bad.
+    shares = dict(verdicts.select("host", "bad_share").collect())
+    assert shares["never-seen.co.uk"] < 0.25 and shares["user@never-seen.farm.co.uk:8080"] > 0.7
 
 
 def test_shrinking_beats_raw_shares_and_the_bound_holds(spark):
