@@ -1,9 +1,9 @@
 """URL filtering by explicit rules and, where none fits, by the reputation of the host.
 
-Reputation is an empirical-Bayes estimate of the share of a host's pages that are bad. Evidence flows
-from all pages to the public suffix, the registered domain and the host, each level's beta prior
-being what the rest of its parent shows. A host with few labelled pages is thus judged like its
-neighbours, and one with many by its own record.
+Reputation is an empirical-Bayes estimate of the share of a host's pages that are bad. Evidence passes
+up from host to registered domain to public suffix, discounted at each step so that no busy host speaks
+for its whole domain. It comes back down as beta priors: a node's prior is what the rest of its parent
+shows. A host with few labelled pages is thus judged like its neighbours, one with many by its own record.
 """
 
 import math
@@ -106,15 +106,7 @@ def host_reputation(
     labelled = outcomes.select(url_host(F.col("url")).alias("host"), bad.alias("bad"))
     seen = labelled.unionByName(hosts.select("host"), allowMissingColumns=True).where(F.col("host") != "")
     counts = seen.groupBy("host").agg(F.count_if(bad).alias("bad"), F.count_if(~bad).alias("good"))
-    counts = materialize(_with_ancestors(counts, suffixes))
-    tallies = F.sum("bad").alias("bad"), F.sum("good").alias("good")
-
-    # All pages together, under a uniform prior.
-    all_bad, all_good = (1.0 + (total or 0) for total in counts.agg(*tallies).first())
-    top = counts.groupBy("suffix").agg(*tallies).withColumns({"alpha": F.lit(all_bad), "beta": F.lit(all_good)})
-    by_suffix = _posteriors(top, "suffix")
-    by_domain = _posteriors(counts.groupBy("suffix", "domain").agg(*tallies).join(by_suffix, "suffix"), "domain")
-    by_host = _posteriors(counts.join(by_domain, "domain"), "host")
+    by_host = _posteriors(_with_ancestors(counts, suffixes), ["suffix", "domain", "host"])
 
     mean, weight = _mean_and_weight(F.col("alpha"), F.col("beta"))
     # Cantelli's inequality, and the beta's sub-Gaussian tail (Marchal and Arbel, 2017). Both hold exactly.
@@ -139,22 +131,36 @@ def _mean_and_weight(alpha: Column, beta: Column) -> tuple[Column, Column]:
     return alpha / (alpha + beta), alpha + beta
 
 
-def _posteriors(nodes: DataFrame, key: str) -> DataFrame:
-    """From each node's ``bad`` and ``good`` counts and its parent's ``alpha`` and ``beta``, its own.
-
-    The node's pages are first taken out of the parent, so that they count once. How far the nodes of
-    this level stray from their parents is fitted to all of them by the method of moments.
-    """
+def _posteriors(nodes: DataFrame, path: list[str]) -> DataFrame:
+    """From the ``bad`` and ``good`` counts of the nodes at the end of a path, their ``alpha`` and ``beta``."""
+    nodes, parent = materialize(nodes), path[:-1]
     bad, good = F.col("bad").cast("double"), F.col("good").cast("double")
-    floor = F.lit(1e-9)
-    mean, weight = _mean_and_weight(F.greatest(F.col("alpha") - bad, floor), F.greatest(F.col("beta") - good, floor))
-    pages, variance, doubt = bad + good, mean * (1 - mean), 1 / (weight + 1)
-    # A beta-binomial count has variance n p (1 - p) (1 + (n - 1) r); r joins doubt and correlation.
-    excess = (bad - pages * mean) ** 2 / pages - variance * (1 + (pages - 1) * doubt)
-    fitted = F.try_divide(F.sum(excess), F.sum(variance * (pages - 1) * (1 - doubt)))
-    [correlation] = nodes.where(pages > 1).agg(F.coalesce(fitted, F.lit(_MAX_CORRELATION))).first()
-    correlation = min(max(correlation, _MIN_CORRELATION), _MAX_CORRELATION)
-
-    prior_weight = F.greatest(1 / (correlation + (1 - correlation) * doubt) - 1, F.lit(_MIN_PRIOR_PAGES))
-    alpha, beta = prior_weight * mean + bad, prior_weight * (1 - mean) + good
-    return materialize(nodes.select(key, alpha.alias("alpha"), beta.alias("beta")))
+    correlation = _correlation(nodes, parent)
+    # The pages of one node are alike, so n of them tell the parent as much as n / (1 + (n - 1) r).
+    discount = F.greatest(1 + (bad + good - 1) * correlation, F.lit(1))
+    passed_up = nodes.groupBy(*parent).agg(F.sum(bad / discount).alias("bad"), F.sum(good / discount).alias("good"))
+    if parent:
+        nodes = nodes.join(materialize(_posteriors(passed_up, parent)), parent)
+    else:
+        # All suffixes together, under a uniform prior.
+        alpha, beta = (F.lit(1.0 + (total or 0)) for total in passed_up.first())
+        nodes = nodes.withColumns({"alpha": alpha, "beta": beta})
+
+    # A node's own evidence is taken out of its prior, so that it counts once.
+    mean, weight = _mean_and_weight(F.col("alpha") - bad / discount, F.col("beta") - good / discount)
+    prior_pages = F.greatest(1 / (correlation + (1 - correlation) / (weight + 1)) - 1, F.lit(_MIN_PRIOR_PAGES))
+    alpha, beta = prior_pages * mean + bad, prior_pages * (1 - mean) + good
+    return nodes.select(*path, alpha.alias("alpha"), beta.alias("beta"))
+
+
+def _correlation(nodes: DataFrame, parent: list[str]) -> float:
+    """The beta-binomial correlation by moments: the share of variance that lies between siblings."""
+    pages = F.col("bad") + F.col("good")
+    share = F.col("bad") / pages
+    noise = share * (1 - share) / (pages - 1)
+    families = nodes.where(pages >= 2).groupBy(*parent).agg(
+        ((F.count("*") - 1) * (F.var_samp(share) - F.avg(noise))).alias("across"),
+        ((F.count("*") - 1) * F.avg(pages * noise)).alias("within"),
+    )
+    [fitted] = families.agg(F.try_divide(F.sum("across"), F.sum("across") + F.sum("within"))).first()
+    return _MAX_CORRELATION if fitted is None else min(max(fitted, _MIN_CORRELATION), _MAX_CORRELATION)

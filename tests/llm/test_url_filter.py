@@ -38,7 +38,7 @@ def test_evidence_is_shared_within_a_registered_domain(spark):
     outcomes = [row for site in range(20) for part in "ab" for row in record(f"{part}.site{site}.co.uk", 1, 19)]
     outcomes += [row for part in range(8) for row in record(f"h{part}.farm.co.uk", 19, 1)]
     outcomes += record("once.co.uk", 1, 0) + record("honest.farm.co.uk", 0, 200) + record("spam.org", 90, 2)
-    outcomes += record("young.farm.co.uk", 3, 0) + record("young.site1.co.uk", 3, 0)
+    outcomes += record("young.farm.co.uk", 6, 0) + record("young.site1.co.uk", 6, 0)
     cases = {
         "https://h1.farm.co.uk/": "block",
         "https://young.farm.co.uk/": "block",
