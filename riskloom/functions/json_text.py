@@ -1,6 +1,6 @@
 """Strict reading and canonical writing of JSON text."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from riskloom.functions.barrier import computed_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UNLIMITED = dict.fromkeys(("maxNestingDepth", "maxNumLen"), str(2**31 - 1))
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_TOKEN = rf"{_STRING}|[\w.+-]++|\S"
+# A nested value, a number that is long or has an exponent, or any number but the amount.
+_UNUSUAL_VALUE = r'"\s*+:\s*+(?:[\[{]|[-\d.]{20}|[-\d.]++[eE])|"(?<!"amount")\s*+:\s*+[-\d]'
+# No shorter text can hold a key that the parser refuses for its length.
+_UNUSUAL_BYTES = 10_000
 EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
 
@@ -34,6 +41,82 @@ def parse_object(text: Column, fields: str) -> Column:
     return computed_once(F.when(is_object, F.from_json(text, fields, _STRICT)))
 
 
+def plain_object(text: Column, names: Collection[str], as_text: Collection[str] = ()) -> Column:
+    """The text in a form that ``parse_object`` reads exactly, whatever its depth and its numbers.
+
+    Spark's parser refuses deep nesting and long numbers, and passes some numbers through a double.
+    The few texts that could suffer are rewritten as a flat object, or null if they are no object.
+    Keys other than ``names`` become ``?``. Under the keys ``as_text``, a number or nested value becomes
+    a string of its own tokens. Elsewhere a nested value is emptied, and a number is shortened
+    without changing how it rounds to cents or whether it is whole cents. Must be a column of its own.
+    """
+
+    def member(tokens: Column) -> Column:
+        name = F.from_json(F.concat(F.lit("["), tokens[0], F.lit("]")), "array<string>")[0]
+        source = F.array_join(F.slice(tokens, 3, F.size(tokens)), "")
+        value = (
+            F.when(source.rlike(r'\A["tfn]'), source)
+            .when(name.isin(*sorted(as_text)), F.format_string('"%s"', F.regexp_replace(source, r'["\\]', r"\\$0")))
+            .when(F.size(tokens) > 3, "[]")
+            .otherwise(_short_number(tokens[2]))
+        )
+        return F.when(name.isin(*names), F.concat(tokens[0], tokens[1], value)).otherwise('"?":0')
+
+    def flattened(tokens: Column) -> Column:
+        return F.format_string("{%s}", F.array_join(F.transform(_members(tokens), member), ","))
+
+    usual = (F.octet_length(text) < _UNUSUAL_BYTES) & ~text.rlike(_UNUSUAL_VALUE)
+    rewritten = _let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), flattened)
+    return computed_once(F.when(usual, text).when(_is_object_of_any_size(text), rewritten))
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once for all its uses in ``body``."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _is_object_of_any_size(text: Column) -> Column:
+    """Like ``is_json``, but the parser only skips the value. Nothing but one value fits both envelopes."""
+    seal, skeleton = F.xxhash64(text).cast("string"), F.regexp_replace(text, _STRING, '""')
+    as_member, as_element = (
+        F.from_json(F.format_string(envelope, skeleton, seal), "seal string", _STRICT | _UNLIMITED)["seal"] == seal
+        for envelope in ('{"value":%s,"seal":"%s"}', '{"value":[%s],"seal":"%s"}')
+    )
+    return text.rlike(r"\A[ \t\r\n]*\{") & as_member & as_element
+
+
+def _members(tokens: Column) -> Column:
+    """From the tokens of a well-formed object, those of each of its members."""
+
+    def step(state: Column, at: Column) -> Column:
+        token, depth = tokens[at], state["depth"]
+        ends = F.when((depth == 1) & token.isin(",", "}"), F.array_append(state["ends"], at)).otherwise(state["ends"])
+        deeper = token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        return F.struct((depth + deeper).alias("depth"), ends.alias("ends"))
+
+    def cut(state: Column) -> Column:
+        ends = state["ends"]
+        members = F.zip_with(ends, F.slice(ends, 2, F.size(ends)), lambda a, b: F.slice(tokens, a + 2, b - a - 1))
+        return F.filter(members, lambda own: F.array_size(own) > 0)
+
+    start = F.struct(F.lit(0).alias("depth"), F.array(F.lit(0)).alias("ends"))
+    return F.aggregate(F.sequence(F.lit(0), F.size(tokens) - 1), start, step, cut)
+
+
+def _short_number(token: Column) -> Column:
+    """A JSON number cut to three decimals, with a fourth if any digit was lost; huge ones stay huge."""
+    whole, fraction, exponent = (F.regexp_extract(token, r"(\d+)\.?(\d*)[eE]?(.*)", group) for group in (1, 2, 3))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    magnitude = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+
+    def spell(point: Column) -> Column:
+        lost = F.substr(digits, point + 4).rlike("[1-9]").cast("int")
+        sign = F.when(token.startswith("-"), "-").otherwise("")
+        return F.format_string("%s0.%s%de%d", sign, F.left(digits, point + 3), lost, point).cast("decimal(38,4)")
+
+    return _let(F.least(F.greatest(magnitude, F.lit(-3)), F.lit(19)).cast("int"), spell).cast("string")
+
+
 def string_value(value: Column) -> Column:
     """The content of a variant that is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

@@ -1,6 +1,7 @@
 """Masking secrets by key name, in JSON text of any shape and in typed nested columns."""
 
 import json
+import re
 import sys
 
 import pyarrow as pa
@@ -25,31 +26,36 @@ SENSITIVE_KEYS = (
     "token",
 )
 MASK = "[REDACTED]"
+_SPACE = re.compile(r"[ \t\r\n]*")
 
 
 def redact_value(name: str, value: Column, kind: DataType) -> Column:
     """Mask a column, or the struct fields and map entries inside it, that have a sensitive name.
 
     The values of a map share one type, so a secret in a map of anything but text becomes null.
+    A struct of just ``key`` and ``value`` counts as a map entry.
     """
     if name.lower() in SENSITIVE_KEYS:
-        return F.lit(MASK)
+        # Declared nullable, because Arrow refuses a required field inside a struct that is null.
+        return F.nullif(F.lit(MASK), F.lit(""))
+    if isinstance(kind, StructType) and kind.names == ["key", "value"]:
+        masked = _redact_entry(value["key"], value["value"], kind["value"].dataType)
+        return F.when(value.isNotNull(), F.struct(value["key"].alias("key"), masked.alias("value")))
     if isinstance(kind, StructType):
         fields = (redact_value(f.name, value[f.name], f.dataType).alias(f.name) for f in kind)
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(kind, ArrayType):
         return F.transform(value, lambda item: redact_value("", item, kind.elementType))
     if isinstance(kind, MapType):
-        mask = MASK if isinstance(kind.valueType, StringType) else None
-        return F.transform_values(
-            value,
-            lambda key, item: F.when(F.lower(key.cast("string")).isin(*SENSITIVE_KEYS), mask).otherwise(
-                redact_value("", item, kind.valueType)
-            ),
-        )
+        return F.transform_values(value, lambda key, item: _redact_entry(key, item, kind.valueType))
     return value
 
 
+def _redact_entry(key: Column, value: Column, kind: DataType) -> Column:
+    mask = MASK if isinstance(kind, StringType) else None
+    return F.when(F.lower(key.cast("string")).isin(*SENSITIVE_KEYS), mask).otherwise(redact_value("", value, kind))
+
+
 def mentions_sensitive_key(text: Column) -> Column:
     """Whether JSON text could hold a sensitive key, spelled out or hidden by an escape."""
     return text.rlike(rf'(?iu)"(?:{"|".join(SENSITIVE_KEYS)})"|\\u(?:00[4-7]|212a)')
@@ -73,11 +79,63 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _read_json(text: str):
+    """The value of a JSON text of any depth. Numbers are kept as the bytes that spell them."""
+    decoder = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        return _read_without_recursion(text, decoder)
+
+
+def _read_without_recursion(text: str, decoder: json.JSONDecoder):
+    at = _SPACE.match(text).end()
+
+    def take(mark: str, required: bool = False) -> bool:
+        nonlocal at
+        if text.startswith(mark, at):
+            at = _SPACE.match(text, at + 1).end()
+            return True
+        if required:
+            raise ValueError(f"Expected {mark} at {at}")
+        return False
+
+    def scalar(opening: str = ""):
+        nonlocal at
+        if not text.startswith(opening, at):
+            raise ValueError(f"Expected {opening} at {at}")
+        value, end = decoder.raw_decode(text, at)
+        at = _SPACE.match(text, end).end()
+        return value
+
+    root = []
+    unclosed = [root]
+    while True:
+        if isinstance(parent := unclosed[-1], dict):
+            key = scalar('"')
+            take(":", required=True)
+        value = [] if take("[") else {} if take("{") else scalar()
+        if isinstance(parent, dict):
+            parent[key] = value
+        else:
+            parent.append(value)
+        if isinstance(value, list | dict):
+            unclosed.append(value)
+        while len(unclosed) > 1 and take("}" if isinstance(unclosed[-1], dict) else "]"):
+            unclosed.pop()
+        if len(unclosed) == 1:
+            if at < len(text):
+                raise ValueError(f"Expected the end at {at}")
+            return root[0]
+        if unclosed[-1] is not value:
+            take(",", required=True)
+
+
 def _redact_text(text: str) -> tuple[str, list[str]] | None:
-    # Bytes stand for finished output. Numbers are read as such, so none loses a digit.
+    # Bytes stand for finished output, so no number loses a digit.
     try:
-        pending = [json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)]
-    except (ValueError, RecursionError):
+        pending = [_read_json(text)]
+    except ValueError:
         return None
     written, masked = [], []
     while pending:

@@ -23,6 +23,8 @@ SLICE_ROWS_SETTING = "spark.riskloom.sliceRows"
 DEFAULT_SLICE_ROWS = 200_000
 # Slices grow beyond the setting rather than exceed this number, which bounds what is broadcast.
 MAX_SLICES = 32_768
+# More random keys than this touch nearly every row group, so listing them would skip nothing.
+MAX_LISTED_KEYS = 500
 _SAMPLES_PER_OVERSIZED_GROUP = 32
 _SAMPLES_PER_CUT = 8
 _SLICES_PER_CORE = 8
@@ -74,9 +76,32 @@ def matching(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return join_summary(table, keys.toDF(column).distinct(), column, "left_semi")
 
 
+class KeyFilter:
+    """Hands the keys of a small batch to a scan, whose statistics and Bloom filters then skip the rest.
+
+    It never excludes one of the keys, and for a large batch it admits everything. A join must follow.
+    """
+
+    def __init__(self, keys: DataFrame):
+        listed = [key for (key,) in keys.dropna().limit(MAX_LISTED_KEYS + 1).collect()]
+        self._keys = sorted(set(listed)) if len(listed) <= MAX_LISTED_KEYS else None
+
+    def admits(self, column: str) -> Column:
+        return F.lit(True) if self._keys is None else F.col(column).isin(self._keys)
+
+
+def look_up(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Like ``matching``, and with few keys it spares most of the scan too. The keys are read twice."""
+    return matching(table.where(KeyFilter(keys).admits(column)), column, keys)
+
+
 def unseen(rows: DataFrame, ledger: DataFrame, key: str) -> DataFrame:
-    """The rows whose unique key a possibly much larger ledger does not hold yet."""
-    return rows.join(ledger.select(key).join(rows, key, "left_semi"), key, "left_anti")
+    """The rows whose unique key a possibly much larger ledger does not hold yet.
+
+    Keys mostly rise over time, so the range of the rows' keys lets the scan skip older files.
+    """
+    recent = ledger.where(F.col(key).between(rows.agg(F.min(key)).scalar(), rows.agg(F.max(key)).scalar()))
+    return rows.join(recent.select(key).join(rows, key, "left_semi"), key, "left_anti")
 
 
 @dataclass(frozen=True)
