@@ -1,7 +1,7 @@
 """The model registry: verifying artifacts, loading usable models and changing the active one."""
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import ROUND_FLOOR, Decimal
@@ -21,10 +21,11 @@ from riskloom.models.ensemble import Ensemble
 from riskloom.operators.evaluation import CONFUSION_COUNTS, RATES
 from riskloom.schemas import METRICS
 from riskloom.sources.files import Location
+from riskloom.sources.scratch import materialize
 
 MODEL_NAME = "payment-risk-trees"
-# Loaded models travel with the tasks, so together their artifacts must stay below this size.
-MAX_LOADED_BYTES = 64 * 2**20
+# Loaded models travel with the tasks, so more artifacts than this are scored in turns.
+MODEL_GROUP_BYTES = 64 * 2**20
 
 _NODE_FIELDS = ("cover", "leaf", "feature", "split", "left", "right")
 _ARTIFACT = f"base_margin variant, trees array<array<struct<{', '.join(f'`{n}`: variant' for n in _NODE_FIELDS)}>>>"
@@ -74,16 +75,27 @@ def verify_models(registry: DataFrame) -> DataFrame:
 
 
 def usable_models(registry: DataFrame) -> list[Model]:
-    """Load the models of these registry rows that pass verification, oldest first."""
-    return _load(registry, registry.agg(F.sum(F.octet_length("artifact"))).scalar())
+    """Load those of a few registry rows that pass verification, oldest first. For many, see ``report_by_model``."""
+    usable = verify_models(registry).where("usable")
+    rows = usable.select(F.unix_micros("created_at"), "version", "id", "threshold", "artifact").collect()
+    return [Model(row.id, row.version, row.threshold, Ensemble.from_json(row.artifact)) for row in sorted(rows)]
 
 
-def _load(registry: DataFrame, loaded_bytes: Column) -> list[Model]:
-    usable = verify_models(registry).where("usable")
-    too_large = F.raise_error(F.lit(f"The models to load exceed {MAX_LOADED_BYTES} bytes"))
-    artifact = F.when(loaded_bytes <= MAX_LOADED_BYTES, F.col("artifact")).otherwise(too_large)
-    rows = usable.select(F.unix_micros("created_at"), "version", "id", "threshold", artifact.alias("text")).collect()
-    return [Model(row.id, row.version, row.threshold, Ensemble.from_json(row.text)) for row in sorted(rows)]
+def report_by_model(registry: DataFrame, report: Callable[[list[Model]], DataFrame]) -> DataFrame:
+    """The rows that ``report`` gives for all usable models, however many and large they are.
+
+    Models are loaded in groups of ``MODEL_GROUP_BYTES``, or alone if one is larger. Each group's
+    report is written before the next is loaded. A damaged artifact never leaves its task.
+    """
+    groups, room = [], 0
+    for id, size in verify_models(registry).where("usable").select("id", F.octet_length("artifact")).collect():
+        if size > room:
+            groups.append([])
+            room = MODEL_GROUP_BYTES
+        groups[-1].append(id)
+        room -= size
+    reports = (report(usable_models(registry.where(F.col("id").isin(ids)))) for ids in groups or [[]])
+    return reduce(DataFrame.unionByName, map(materialize, reports) if len(groups) > 1 else reports)
 
 
 def active_entry(registry: DataFrame) -> DataFrame:
@@ -93,11 +105,16 @@ def active_entry(registry: DataFrame) -> DataFrame:
 
 def active_model(registry: DataFrame) -> Model | None:
     """The active model if it is usable. No other model ever stands in for it."""
-    return next(iter(_load(active_entry(registry), F.octet_length("artifact"))), None)
+    return next(iter(usable_models(active_entry(registry))), None)
+
+
+def candidates(registry: DataFrame) -> DataFrame:
+    return registry.where(F.col("status") == "candidate")
 
 
-def usable_candidates(registry: DataFrame) -> list[Model]:
-    return usable_models(registry.where(F.col("status") == "candidate"))
+def newest_usable_version(registry: DataFrame) -> str | None:
+    newest = F.max_by("version", F.struct("created_at", "version"))
+    return verify_models(registry).where("usable").agg(newest).first()[0]
 
 
 def activate_models(registry: DataFrame, now: datetime, version: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.clock import utc_week
 from riskloom.functions.features import feature_values
 from riskloom.models import stopping
-from riskloom.models.registry import active_model, usable_models
+from riskloom.models.registry import Model, active_model, report_by_model
 from riskloom.models.scoring import probabilities_by_version
 from riskloom.operators import evaluation, monitoring
 from riskloom.operators.features import features_from_raw
@@ -135,11 +135,15 @@ SELECT unnest(grp), * EXCLUDE (grp) FROM ({CONFUSION_SQL})
 
 def holdout_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """All usable models on the same test split, each at a threshold chosen on validation."""
-    ensembles = {model.version: model.ensemble for model in usable_models(read_table(spark, folder, "model_versions"))}
     features = features_from_raw(*read_history(spark, folder)).withColumn("feature_values", feature_values())
     rows = with_split(features.select("id", "event_time", "is_fraud", "feature_values"))
     held_out = rows.where(F.col("split") != "train")
-    return evaluation.holdout_report(probabilities_by_version(held_out, ensembles), ensembles)
+
+    def compare(models: list[Model]) -> DataFrame:
+        ensembles = {model.version: model.ensemble for model in models}
+        return evaluation.holdout_report(probabilities_by_version(held_out, ensembles), ensembles)
+
+    return report_by_model(read_table(spark, folder, "model_versions"), compare)
 
 
 HOLDOUT_COMPARISON_SQL = f"""

@@ -182,9 +182,11 @@ FROM ({HISTORY_VERDICTS_SQL}) JOIN ({VALID_PAYMENTS_SQL}) USING (id) WHERE is_ac
 
 def shadow_band_shift(spark: SparkSession, folder: str) -> DataFrame:
     """How each usable candidate would move stored snapshots between bands and change the alerts."""
-    candidates = registry.usable_candidates(read_table(spark, folder, "model_versions"))
-    shadowed = scoring.shadow_scores(_snapshots(spark, folder), _active_model(spark, folder), candidates)
-    return monitoring.band_shift(shadowed)
+    snapshots, active = _snapshots(spark, folder), _active_model(spark, folder)
+    return registry.report_by_model(
+        registry.candidates(read_table(spark, folder, "model_versions")),
+        lambda candidates: monitoring.band_shift(scoring.shadow_scores(snapshots, active, candidates)),
+    )
 
 
 BAND_SHIFT_SQL = f"""

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.clock import instant
-from riskloom.models.registry import usable_candidates
+from riskloom.models.registry import candidates, newest_usable_version
 from riskloom.operators.reviews import review_state
 from riskloom.plans.serving import activate
 from riskloom.queries.intake import STORED_PAYMENT_FEATURES_SQL
@@ -87,8 +87,8 @@ def stream_model_switch(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(store.read("fraud_scores"), "scored_at", cuts=cuts)
 
     def switch() -> None:
-        if candidates := usable_candidates(store.read("model_versions")):
-            activate(store, SWITCH_TIME, candidates[-1].version)
+        if version := newest_usable_version(candidates(store.read("model_versions"))):
+            activate(store, SWITCH_TIME, version)
 
     before, *after = replay.steps
     run_with_restart(lambda: start_scoring(store, replay.source, output), [before, switch, *after])
