@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +26,17 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
+def day_number(day: date | str) -> int:
+    """The days since 1970 of a date or of its name. Unlike a ``date``, a name may have any year."""
+    return int(np.datetime64(str(day).removeprefix("+"), "D").astype(int))
+
+
+def day_name(number: int) -> str:
+    """The date as Spark writes it, in which a year beyond 0 to 9999 has a sign."""
+    year, month, day = str(np.datetime64(number, "D")).rsplit("-", 2)
+    return f"{int(year):{'04d' if 0 <= int(year) <= 9999 else '+05d'}}-{month}-{day}"
+
+
 def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY_SECONDS).cast("int"))
 
@@ -68,7 +80,7 @@ class TimeRange:
     def __post_init__(self) -> None:
         if self.start.utcoffset() is None or self.end.utcoffset() is None:
             raise ValueError("Both bounds of a time range need a time zone")
-        if self.start.astimezone(UTC) >= self.end.astimezone(UTC):
+        if epoch_micros(self.start) >= epoch_micros(self.end):
             raise ValueError("A time range must start before it ends")
 
     @classmethod
@@ -78,7 +90,7 @@ class TimeRange:
     def contains(self, time: str) -> Column:
         return (F.col(time) >= instant(self.start)) & (F.col(time) < instant(self.end))
 
-    def touches(self, day: date) -> bool:
-        """Whether any instant of the UTC date lies in the range."""
-        last_instant = self.end.astimezone(UTC) - timedelta(microseconds=1)
-        return self.start.astimezone(UTC).date() <= day <= last_instant.date()
+    def days(self) -> range:
+        """The numbers of the UTC dates that have an instant in the range."""
+        day = DAY_SECONDS * MICROS
+        return range(epoch_micros(self.start) // day, (epoch_micros(self.end) - 1) // day + 1)

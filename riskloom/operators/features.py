@@ -4,14 +4,13 @@ The two differ on purpose. Training uses whole hours and all of an account's row
 seconds. Serving uses hours with minutes, microseconds, and only the rows that had arrived.
 """
 
-from collections.abc import Collection, Sequence
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.feature_spec import FEATURE_VERSION, MEAN_SPAN
-from riskloom.functions.clock import DAY_SECONDS, EPOCH, utc_date
+from riskloom.functions.clock import DAY_SECONDS, utc_date
 from riskloom.functions.features import (
     amount_to_avg_ratio,
     country_mismatch,
@@ -73,24 +72,6 @@ def features_from_raw(transactions: DataFrame, accounts: DataFrame, merchants: D
     return build_features(valid, spread_like=transactions)
 
 
-def features_of_dates(
-    transactions: DataFrame, accounts: DataFrame, merchants: DataFrame, dates: Collection[date]
-) -> DataFrame:
-    """The rows that a full build gives for some UTC dates, at the cost of those dates.
-
-    Beyond their look-back, a payment matters only as an earlier copy that costs a later one its
-    id. It is shuffled as a stub of id and time, which can outrank a row but is never valid.
-    """
-    wanted = sorted((day - EPOCH.date()).days for day in dates)
-    needed = sorted({day - back for day in wanted for back in range(LOOK_BACK_DAYS + 1)})
-    day = F.unix_date(utc_date("event_time"))
-    details = [name for name in TRANSACTION_COLUMNS if name not in ("id", "event_time")]
-    rows = transactions.where(day.isNull() | (day <= wanted[-1])).withColumn("_needed", day.isin(needed))
-    thinned = rows.select("id", "event_time", *(F.when(F.col("_needed"), F.col(n)).alias(n) for n in details))
-    features = build_features(valid_transactions(thinned, accounts, merchants), spread_like=rows.where("_needed"))
-    return features.where(day.isin(wanted))
-
-
 def relevant_history(history: DataFrame, payments: DataFrame) -> DataFrame:
     """The history rows that fall within reach of any of the payments of their account."""
     time = F.col("event_time")

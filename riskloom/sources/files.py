@@ -1,13 +1,15 @@
 """Small metadata files on whatever file system Spark reads: local, HDFS or an object store."""
 
 import json
-from os import PathLike
+import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-type AnyPath = str | PathLike | Location
+type AnyPath = str | os.PathLike | Location
 
 
 class Location:
@@ -23,6 +25,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -85,7 +91,14 @@ class Location:
         """Create a file that readers see whole or not at all. An existing one is an error."""
         draft = Location(self.spark, self.path.rpartition("/")[0]) / f"_draft-{uuid4().hex}"
         draft.write_json(value)
-        draft.move_to(self)
+        system, source = draft.absolute()._resolve()
+        if source.toUri().getScheme() != "file":
+            return draft.move_to(self)
+        # A local rename would replace a file that appeared meanwhile; a link is refused.
+        try:
+            os.link(source.toUri().getPath(), self.absolute()._resolve()[1].toUri().getPath())
+        finally:
+            system.delete(source, False)
 
 
 class OwnFolder(Location):
@@ -103,3 +116,14 @@ class OwnFolder(Location):
     def remove_at_exit(self) -> None:
         system, path = self._resolve()
         system.deleteOnExit(path)
+
+
+@contextmanager
+def new_folder(parent: Location, prefix: str) -> Iterator[OwnFolder]:
+    """A new folder to fill, which is removed again if the block fails."""
+    folder = OwnFolder(parent, prefix)
+    try:
+        yield folder
+    except Exception:
+        folder.remove()
+        raise
