@@ -7,10 +7,12 @@ from pyspark.sql.types import (
     DateType,
     DecimalType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -83,6 +85,13 @@ METRICS = record(
     false_negative=COUNT,
     alert_volume=COUNT,
 )
+# A map of strings, kept as a list because its keys may repeat or be null.
+ENTRIES = ArrayType(record(key=TEXT, value=TEXT))
+_CARD = record(brand=TEXT, card_number=TEXT, cvv=IntegerType(), pin_verified=FLAG)
+_LOGGED_PAYMENT = record(id=TEXT, cents=COUNT, currency=TEXT, card=_CARD)
+_CALL = record(
+    target=TEXT, elapsed_ms=IntegerType(), database_url=TEXT, secret=record(name=TEXT, password=TEXT), options=ENTRIES
+)
 
 TABLES = {
     "accounts": record(ACCOUNT, created_at=TIME),
@@ -139,7 +148,27 @@ TABLES = {
         actor_ref=TEXT,
         created_at=TIME,
     ),
+    "service_logs": record(
+        log_id=COUNT,
+        logged_at=TimestampNTZType(),
+        level=TEXT,
+        message=TEXT,
+        token=TEXT,
+        request=record(path=TEXT, authorization=ArrayType(TEXT), headers=ENTRIES, payment=_LOGGED_PAYMENT),
+        calls=ArrayType(_CALL),
+        extra=ENTRIES,
+    ),
 }
+OPERATIONAL_TABLES = (
+    "accounts",
+    "merchants",
+    "stored_transactions",
+    "model_versions",
+    "fraud_scores",
+    "alerts",
+    "review_decisions",
+    "alert_history",
+)
 
 # A store holds the input tables and the jobs' own. Added columns are null in rows it started from.
 # Where rows are updated, the first column is the key.
@@ -168,6 +197,10 @@ STORE_TABLES = TABLES | {
         errors=ArrayType(TEXT),
     ),
     "command_results": record(command_id=COUNT, alert_id=TEXT, kind=TEXT, result=TEXT),
+    "rejected_rows": record(
+        table_name=TEXT, id=TEXT, rejection=TEXT, column_name=TEXT, **{name: TABLES[name] for name in OPERATIONAL_TABLES}
+    ),
+    "first_lines": record(id=TEXT, line_id=COUNT),
     "unusable_lines": TABLES["snapshot_lines"],
     "valid_transactions": TRANSACTION,
     "quarantine": record(TRANSACTION, quarantine_reason=TEXT),

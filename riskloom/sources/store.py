@@ -5,9 +5,12 @@ folders of every table. Readers follow the latest manifest, so they never see ha
 and a job that stops early leaves nothing but unlisted folders. No file is ever rewritten.
 """
 
+import random
+import time
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from functools import partial, reduce
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -15,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_together
-from riskloom.operators.skew import join_summary
+from riskloom.operators.skew import join_summary, look_up
 from riskloom.schemas import STORE_TABLES
 from riskloom.sources.files import AnyPath, Location
 from riskloom.sources.tables import small_table
@@ -24,6 +27,16 @@ Changes = Mapping[str, DataFrame]
 
 # This many folders of one generation are merged into one, so a table's list stays short.
 MERGE_WIDTH = 16
+_FIRST_PAUSE_SECONDS, _MAX_DOUBLINGS = 0.1, 8
+# The random keys by which small batches look rows up. Files are sorted by the first and have a
+# Bloom filter for each, so that a ``KeyFilter`` reads little more than their footers.
+_LOOKUP_KEYS = {
+    "stored_transactions": ("id",),
+    "fraud_scores": ("transaction_id",),
+    "alerts": ("id", "fraud_score_id"),
+    "request_results": ("transaction_id",),
+    "first_lines": ("id",),
+}
 
 
 def _whole_table(path: AnyPath) -> list[dict]:
@@ -35,6 +48,10 @@ class CommitConflict(RuntimeError):
     """Another job committed to the store after this one read it."""
 
 
+class SecondScore(ValueError):
+    """A commit would give a payment more than one score."""
+
+
 class Store:
     """One version of the tables, advanced by ``commit`` and ``refresh``.
 
@@ -78,9 +95,10 @@ class Store:
 
     def run_on_latest(self, job: Callable[..., None], *arguments: object) -> None:
         """Run ``job(store, *arguments)``, starting it over whenever another job commits first."""
-        while True:
+        for conflicts in count():
             with suppress(CommitConflict):
                 return job(self.latest(), *arguments)
+            time.sleep(random.random() * _FIRST_PAUSE_SECONDS * 2 ** min(conflicts, _MAX_DOUBLINGS))
 
     def read(self, name: str) -> DataFrame:
         return self._read_parts(name, self._tables.get(name, []))
@@ -88,6 +106,23 @@ class Store:
     def read_all(self, *names: str) -> list[DataFrame]:
         return [self.read(name) for name in names]
 
+    def written_since(self, name: str, version: int) -> list[DataFrame] | None:
+        """The rows added or updated after a version, by folder; None if the table was replaced.
+
+        Where folders were merged meanwhile, some older rows come along.
+        """
+        then, now = self._manifest(version).read_json()["tables"].get(name, []), self._tables.get(name, [])
+        parts = [part for part in now if part not in then]
+        if any(part["generation"] is None for part in parts):
+            return None
+        return [self.spark.read.schema(STORE_TABLES[name]).parquet(part["path"]) for part in parts]
+
+    def compact(self) -> None:
+        """Fold all updates into their tables, so that readers no longer have to apply them."""
+        updated = [name for name, parts in self._tables.items() if any(part["upsert"] for part in parts)]
+        if updated:
+            self.commit(replace={name: self.read(name).hint("rebalance") for name in updated})
+
     def commit(
         self,
         append: Changes | None = None,
@@ -95,7 +130,10 @@ class Store:
         replace: Changes | None = None,
         progress: Mapping[str, Any] | None = None,
     ) -> None:
-        """Add rows, replace rows by key, replace whole tables and note progress, all at once."""
+        """Add rows, replace rows by key, replace whole tables and note progress, all at once.
+
+        Added or updated scores are refused, with the whole commit, if a payment would then have two.
+        """
         append, upsert, replace = append or {}, upsert or {}, replace or {}
         changes = {**append, **upsert, **replace}
         if len(changes) != len(append) + len(upsert) + len(replace):
@@ -103,6 +141,8 @@ class Store:
         paths = run_together(self.spark, (partial(self._write, *change) for change in changes.items()))
         tables = dict(self._tables)
         for name, path in zip(changes, paths):
+            if name == "fraud_scores" and name not in replace:
+                self._require_first_scores(path, name in upsert)
             parts = [*tables.get(name, []), {"path": path, "upsert": name in upsert, "generation": 0}]
             tables[name] = _whole_table(path) if name in replace else self._merge_recent(name, parts)
         self._publish(tables, self.progress | dict(progress or {}))
@@ -114,10 +154,21 @@ class Store:
         tables = {name: _whole_table((folder / f"table={name}").make_folder()) for name in names}
         self._publish(self._tables | tables, self.progress)
 
+    def _require_first_scores(self, path: str, is_upsert: bool) -> None:
+        written = self.spark.read.schema("id string, transaction_id string").parquet(path)
+        held = look_up(self.read("fraud_scores").select(*written.columns), "transaction_id", written.drop("id"))
+        if is_upsert:
+            held = held.join(written, "id", "left_anti")
+        if twice := written.union(held).groupBy("transaction_id").count().where("count > 1").first():
+            raise SecondScore(f"Payment {twice.transaction_id} would have more than one score")
+
+    def _manifest(self, version: int) -> Location:
+        return self.folder / "manifests" / f"{version:012d}.json"
+
     def _publish(self, tables: dict, progress: dict) -> None:
         state = {"version": self.version + 1, "tables": tables, "progress": progress}
         try:
-            (self.folder / "manifests" / f"{state['version']:012d}.json").publish_json(state)
+            self._manifest(state["version"]).publish_json(state)
         except FileExistsError as error:
             raise CommitConflict(f"Version {state['version']} of {self.folder} already exists") from error
         self.version, self._tables, self.progress = state["version"], tables, progress
@@ -128,7 +179,12 @@ class Store:
             (F.col(field.name) if field.name in rows.columns else F.lit(None)).cast(field.dataType).alias(field.name)
             for field in STORE_TABLES[name]
         )
-        rows.select(*columns).write.parquet(path)
+        rows, options = rows.select(*columns), {}
+        if keys := _LOOKUP_KEYS.get(name):
+            rows = rows.sortWithinPartitions(keys[0])
+            options = {f"parquet.bloom.filter.enabled#{key}": True for key in keys}
+            options["parquet.bloom.filter.adaptive.enabled"] = True
+        rows.write.options(**options).parquet(path)
         return path
 
     def _merge_recent(self, name: str, parts: list[dict]) -> list[dict]:

@@ -1,18 +1,21 @@
 """Each account's trailing count and mean, kept up as payments land.
 
 Keyed stream state would hold a busy account's whole month in one value and one task. History is
-kept in Parquet segments instead, one per batch, and read by the operator that splits busy accounts.
+kept in Parquet segments instead, and read by the operator that splits busy accounts.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.feature_spec import MEAN_SPAN
-from riskloom.functions.clock import MICROS
+from riskloom.functions.clock import DAY_SECONDS, MICROS
 from riskloom.operators.features import history_features, lookup_history
 from riskloom.schemas import MONEY, TEXT, TIME, record
-from riskloom.sources.files import AnyPath, OwnFolder
+from riskloom.sources.files import AnyPath, Location, OwnFolder
+from riskloom.sources.store import MERGE_WIDTH
 from riskloom.sources.tables import small_table
 from riskloom.streaming.batches import BatchTable, arrivals, for_each_batch
 
@@ -54,29 +57,44 @@ class AccountFeatures:
         retained = self._retain(payments, segments)
         self._listing(batch_id).publish_json(retained)
         # Expired segments of an earlier run are no longer read either, but are not ours to remove.
+        if inherited := sorted(segments.keys() - retained.keys() - self._own_segments.keys()):
+            (self._output.folder / "history" / "expired" / f"{batch_id}.json").publish_json(inherited)
         for path in self._own_segments.keys() - retained.keys():
             self._own_segments.pop(path).remove()
 
     def history_after(self, batch_id: int) -> DataFrame:
         return self._read(self._listing(batch_id).read_json())
 
+    def expired_segments(self) -> list[str]:
+        """Folders of earlier runs that no batch will read again, for the owner of the data to remove."""
+        history = self._output.folder.absolute() / "history"
+        lists = (history / "expired" / name for name in (history / "expired").names())
+        return [path for file in lists for path in file.read_json() if Location(history.spark, path).exists()]
+
     def _listing(self, batch_id: int):
-        """The file that maps the segments kept after a batch to the latest arrival in each."""
+        """The file that maps the segments kept after a batch to their arrival times and generation."""
         return self._output.folder / "history" / f"after-{batch_id}.json"
 
     def _read(self, paths) -> DataFrame:
         spark = self._output.spark
         return spark.read.schema(_HISTORY).parquet(*paths) if paths else small_table(spark, [], _HISTORY)
 
-    def _retain(self, payments: DataFrame, segments: dict[str, int]) -> dict[str, int]:
+    def _retain(self, payments: DataFrame, segments: dict[str, dict]) -> dict[str, dict]:
         clock = payments.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
         if clock is None:
             return segments
-        horizon = clock - self._lateness - MEAN_SPAN * MICROS
-        kept = {path: arrival for path, arrival in segments.items() if arrival >= horizon}
+        horizon, first = clock - self._lateness - MEAN_SPAN * MICROS, clock
+        kept = {path: facts for path, facts in segments.items() if facts["last"] >= horizon}
+        # Small segments merge into the new one, but only within a day, so that they expire in time.
+        recent = [path for path, facts in kept.items() if facts["first"] > clock - DAY_SECONDS * MICROS]
+        for generation in count():
+            peers = [path for path in recent if segments[path]["generation"] == generation]
+            if len(peers) + 1 < MERGE_WIDTH:
+                break
+            first = min(first, *(kept.pop(path)["first"] for path in peers))
         # Payments dated after their arrival outlive their segment and move on to the new one.
         rows = payments.select(*_HISTORY.names).union(self._read(segments.keys() - kept.keys()))
         segment = OwnFolder(self._output.folder.absolute() / "history", "segment")
         self._own_segments[str(segment)] = segment
         rows.where(F.col("event_time") >= F.timestamp_micros(F.lit(horizon))).write.parquet(str(segment), "append")
-        return kept | {str(segment): clock}
+        return kept | {str(segment): {"first": first, "last": clock, "generation": generation}}

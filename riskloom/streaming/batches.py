@@ -10,10 +10,19 @@ from riskloom.schemas import TABLES
 from riskloom.sources.files import AnyPath, Location
 from riskloom.sources.scratch import scratch_scope
 
+BATCH_BYTES_SETTING = "spark.riskloom.batchBytes"
 
-def arrivals(spark: SparkSession, folder: AnyPath, table: str) -> DataFrame:
-    """The rows of Parquet files as they land anywhere under a folder, with a table's schema."""
-    return spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True).parquet(str(folder))
+
+def arrivals(spark: SparkSession, folder: AnyPath, table: str, *, whole_backlog: bool = False) -> DataFrame:
+    """The rows of Parquet files as they land anywhere under a folder, with a table's schema.
+
+    If ``BATCH_BYTES_SETTING`` is set, a backlog is taken in batches of that size, oldest file first.
+    That suits sources in which each single file, and not just each delivery, lands in order.
+    """
+    reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True)
+    if (limit := spark.conf.get(BATCH_BYTES_SETTING, None)) and not whole_backlog:
+        reader = reader.option("maxBytesPerTrigger", limit)
+    return reader.parquet(str(folder))
 
 
 def start(writer: DataStreamWriter, checkpoint: Location, *, drain: bool = False) -> StreamingQuery:

@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType
 from riskloom.concurrency import run_together
 from riskloom.functions.clock import utc_date
 from riskloom.operators.quality import assign_reasons, references_of
-from riskloom.operators.skew import join_summary, matching
+from riskloom.operators.skew import join_summary, look_up
 from riskloom.schemas import COUNT, TEXT, TRANSACTION, record
 from riskloom.sources.deliveries import scan_transaction_lines
 from riskloom.sources.files import AnyPath, Location
@@ -20,14 +20,15 @@ from riskloom.streaming.batches import arrivals, for_each_batch
 _TABLES = {
     "valid": (record(TRANSACTION, line_id=COUNT, event_date=DateType(), batch=COUNT), ["event_date", "batch"]),
     "quarantine": (record(TRANSACTION, line_id=COUNT, line=TEXT, quarantine_reason=TEXT, batch=COUNT), ["batch"]),
-    "first_lines": (record(id=TEXT, line_id=COUNT, batch=COUNT), ["batch"]),
 }
+_ROUTED_BATCH = "routed_batch"
 
 
 class DeliveryRouter:
     """Routes lines to ``valid`` or ``quarantine``. The first delivery of an id wins, valid or not.
 
     A batch owns its subfolders and replaces them when it is repeated, so no line is routed twice.
+    The line that claimed each id is kept for good in the store ``claims``, which merges small folders.
     """
 
     def __init__(self, spark: SparkSession, folder: AnyPath):
@@ -47,14 +48,13 @@ class DeliveryRouter:
         return self.spark.read.schema(_TABLES[table][0]).parquet(str((self.folder / table).make_folder()))
 
     def route(self, lines: DataFrame, batch_id: int, accounts: DataFrame, merchants: DataFrame) -> None:
+        claims = Store(self.spark, self.folder / "claims")
+        if batch_id <= claims.progress.get(_ROUTED_BATCH, -1):
+            return
         scanned = materialize(scan_transaction_lines(lines))
-        earlier = matching(self.read("first_lines").where(F.col("batch") < batch_id), "id", scanned.select("id"))
-        first_lines = (
-            scanned.select("id", "line_id")
-            .union(earlier.drop("batch"))
-            .groupBy("id")
-            .agg(F.min("line_id").alias("first_line"))
-        )
+        earlier = look_up(claims.read("first_lines"), "id", scanned.select("id"))
+        bids = scanned.select("id", "line_id").union(earlier)
+        first_lines = bids.groupBy("id").agg(F.min("line_id").alias("first_line"))
         ranked = join_summary(scanned, first_lines, "id").withColumn("is_duplicate", F.expr("line_id > first_line"))
         reason = F.col("quarantine_reason")
         checked = materialize(
@@ -71,9 +71,9 @@ class DeliveryRouter:
             [
                 lambda: self._write("valid", checked.where(reason.isNull()).hint("rebalance", "event_date")),
                 lambda: self._write("quarantine", checked.where(reason.isNotNull())),
-                lambda: self._write("first_lines", checked.where("line_id = first_line")),
             ],
         )
+        claims.commit(append={"first_lines": checked.where("line_id = first_line")}, progress={_ROUTED_BATCH: batch_id})
 
     def _write(self, table: str, rows: DataFrame) -> None:
         schema, subfolders = _TABLES[table]

@@ -5,14 +5,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.totals import sum_each
 from riskloom.operators.reporting import daily_series, payment_facts
-from riskloom.operators.skew import matching
+from riskloom.operators.skew import look_up
 from riskloom.plans.intake import take_in
 from riskloom.plans.reviews import apply_commands
 from riskloom.sources.files import AnyPath
+from riskloom.sources.scratch import materialize
 from riskloom.sources.store import Store
 from riskloom.streaming.batches import arrivals, for_each_batch
 
 _SERIES_BATCH = "daily_series_batch"
+_SCORE = ("id", "transaction_id", "probability")
 
 
 def start_intake(store: Store, source: AnyPath, *, drain: bool = False) -> StreamingQuery:
@@ -53,8 +55,8 @@ def add_to_daily_series(store: Store, payments: DataFrame, batch_id: int) -> Non
     """Upsert the dates of one batch. Its id is committed with them, so it is never added twice."""
     if batch_id <= store.progress.get(_SERIES_BATCH, -1):
         return
-    scores = matching(store.read("fraud_scores"), "transaction_id", payments.select("id"))
-    alerts = matching(store.read("alerts"), "fraud_score_id", scores.select("id"))
+    scores = materialize(look_up(store.read("fraud_scores"), "transaction_id", payments.select("id")).select(*_SCORE))
+    alerts = look_up(store.read("alerts"), "fraud_score_id", scores.select("id"))
     added = daily_series(payment_facts(payments, scores, alerts))
     both = added.selectExpr("*", "1 AS changed").unionByName(store.read("daily_series"), allowMissingColumns=True)
     totals = both.groupBy("event_date").agg(*sum_each(both.drop("event_date").columns))

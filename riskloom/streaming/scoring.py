@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.functions.risk import direction, feature_name, top_position
 from riskloom.models.registry import Model, active_model
 from riskloom.models.scoring import SCORE_COLUMNS, contributions, with_scores
-from riskloom.operators.skew import matching
+from riskloom.operators.skew import look_up, matching
 from riskloom.sources.files import AnyPath
 from riskloom.sources.scratch import materialize
 from riskloom.sources.store import Store
@@ -43,7 +43,7 @@ def explained_alerts(snapshots: DataFrame, model: Model | None, stored: DataFram
     alerted = materialize(with_scores(snapshots.select("transaction_id", "feature_values"), model).where("alerted"))
     values = F.col("contributions")
     top = top_position(values, decimals=9)
-    payments = matching(stored, "id", alerted.select("transaction_id")).selectExpr(
+    payments = look_up(stored, "id", alerted.select("transaction_id")).selectExpr(
         "id AS transaction_id", "merchant_id", "amount", "currency"
     )
     merchants = matching(merchants, "id", payments.select("merchant_id"))

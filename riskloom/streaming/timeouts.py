@@ -1,62 +1,97 @@
-"""Flagging payments that get no result in time, by joining the payment and score streams.
+"""Flagging payments that get no result in time, by watching the payment and score streams together.
 
-Spark keeps a payment only until both streams have moved past its deadline. A quiet stream would
-hold that back, so whoever feeds the streams can send a heartbeat to say how far both are complete.
+A payment waits until the score stream has moved past its deadline. A quiet stream would hold that
+back, so whoever feeds the streams can send a heartbeat to say how far both are complete. A streaming
+join would drop rows behind its watermark; here a late payment is settled against the stored scores.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.functions.clock import epoch_micros
+from riskloom.functions.clock import MICROS, epoch_micros
 from riskloom.operators.monitoring import ANSWER_SECONDS
-from riskloom.schemas import TEXT, TIME, record
-from riskloom.sources.files import AnyPath, Location
-from riskloom.streaming.batches import arrivals, start
-
-# How far a row may lag behind the latest one of its own stream.
-ALLOWED_DISORDER = "1 minute"
-
-_TIMEOUT = record(transaction_id=TEXT, account_id=TEXT, ingested_at=TIME)
-
-
-def unanswered(payments: DataFrame, scores: DataFrame, heartbeats: DataFrame) -> DataFrame:
-    """Payments with neither a failure code nor a score within ``ANSWER_SECONDS`` of their intake."""
-    # A heartbeat enters both sides and answers itself, so it moves the clocks and is never flagged.
-    asked = payments.selectExpr("id AS transaction_id", "false AS beat", "ingested_at", "account_id", "failure_code")
-    asked = asked.union(heartbeats.selectExpr("''", "true", "complete_until", "null", "null"))
-    answers = scores.selectExpr("transaction_id AS answered_id", "false AS answered_beat", "scored_at")
-    answers = answers.union(heartbeats.selectExpr("''", "true", "complete_until"))
-    in_time = F.expr(
-        f"""answered_id = transaction_id AND answered_beat = beat
-        AND scored_at >= ingested_at AND scored_at <= ingested_at + INTERVAL {ANSWER_SECONDS} SECONDS"""
-    )
-    return (
-        asked.withWatermark("ingested_at", ALLOWED_DISORDER)
-        .join(answers.withWatermark("scored_at", ALLOWED_DISORDER), in_time, "left")
-        .where(F.isnull("answered_id") & F.isnull("failure_code"))
-        .select(*_TIMEOUT.names)
-    )
+from riskloom.schemas import COUNT, TABLES, TEXT, TIME, record
+from riskloom.sources.files import AnyPath, Location, OwnFolder
+from riskloom.sources.scratch import materialize
+from riskloom.streaming.batches import BatchTable, arrivals, for_each_batch
+
+_EVENT = record(kind=TEXT, transaction_id=TEXT, account_id=TEXT, micros=COUNT)
+_ANSWER_MICROS = ANSWER_SECONDS * MICROS
+_BEGINNING = -(2**62)
+
+
+def _score_events(scores: DataFrame) -> DataFrame:
+    return scores.selectExpr("'score'", "transaction_id", "string(null)", "unix_micros(scored_at)").toDF(*_EVENT.names)
 
 
 class TimeoutWatch:
-    """A folder with the flagged ``timeouts``, the ``heartbeats`` and the stream's checkpoint."""
+    """A folder with the flagged payments, the ``heartbeats``, the rows still waiting and a checkpoint.
 
-    def __init__(self, spark: SparkSession, folder: AnyPath):
+    ``disorder`` is how far a row may lag behind the latest one of its own stream. A payment that lags
+    more is still judged. A score that lags more may find its payment flagged, and withdraws nothing.
+    """
+
+    def __init__(self, spark: SparkSession, folder: AnyPath, disorder: timedelta = timedelta(minutes=1)):
         self.spark = spark
         self.folder = Location(spark, folder)
+        self._output = BatchTable(spark, folder)
+        self._disorder = disorder // timedelta(microseconds=1)
+        self._own_waiting: OwnFolder | None = None
 
     def start(self, payments: AnyPath, scores: AnyPath, *, drain: bool = False) -> StreamingQuery:
         beats = (self.folder / "heartbeats").make_folder()
-        late = unanswered(
-            arrivals(self.spark, payments, "stored_transactions"),
-            arrivals(self.spark, scores, "fraud_scores"),
-            self.spark.readStream.schema(record(complete_until=TIME)).json(str(beats)),
+        # A heartbeat must not overtake the files it speaks of, so no backlog is left for later.
+        asked = arrivals(self.spark, payments, "stored_transactions", whole_backlog=True).selectExpr(
+            "if(failure_code IS NULL, 'payment', 'failure')", "id", "account_id", "unix_micros(ingested_at)"
         )
-        writer = late.writeStream.format("parquet").option("path", str(self.folder / "timeouts"))
-        return start(writer, self.folder / "checkpoint", drain=drain)
+        beating = self.spark.readStream.schema(record(complete_until=TIME)).json(str(beats))
+        events = _score_events(arrivals(self.spark, scores, "fraud_scores", whole_backlog=True)).union(asked)
+        events = events.union(beating.selectExpr("'heartbeat'", "null", "null", "unix_micros(complete_until)"))
+        return for_each_batch(events, lambda *batch: self._settle(*batch, scores), self._output.checkpoint, drain=drain)
+
+    def _state(self, batch_id: int) -> Location:
+        """After a batch: before which time each stream is complete, and the folder of waiting rows."""
+        return self.folder / "state" / f"after-{batch_id}.json"
+
+    def _settle(self, events: DataFrame, batch_id: int, stored_scores: AnyPath) -> None:
+        if self._state(batch_id).exists():
+            return
+        spark, kind, time = events.sparkSession, F.col("kind"), F.col("micros")
+        before = self._state(batch_id - 1).read_json() if batch_id else {"payments": _BEGINNING, "scores": _BEGINNING}
+        late = F.when((kind == "payment") & (time < before["payments"]), time)
+        reached = F.when(kind == "heartbeat", time + 1).otherwise(time - self._disorder)
+        seen = events.agg(
+            F.greatest(F.max(F.when(kind != "score", reached)), F.lit(before["payments"])).alias("payments"),
+            F.greatest(F.max(F.when(kind.isin("score", "heartbeat"), reached)), F.lit(before["scores"])).alias("scores"),
+            F.min(late).alias("late_from"),
+            (F.max(late) + _ANSWER_MICROS).alias("late_until"),
+        ).first()
+
+        if batch_id:
+            events = events.union(spark.read.schema(_EVENT).parquet(str(self.folder / "state" / before["waiting"])))
+        answers = events.where(kind == "score")
+        if seen.late_from is not None:
+            stored = spark.read.schema(TABLES["fraud_scores"]).parquet(str(stored_scores), recursiveFileLookup=True)
+            span = (F.timestamp_micros(F.lit(micros)) for micros in (seen.late_from, seen.late_until))
+            answers = answers.union(_score_events(stored.where(F.col("scored_at").between(*span))))
+        in_time = F.expr(f"answered_id = transaction_id AND answered_at - micros BETWEEN 0 AND {_ANSWER_MICROS}")
+        answers = answers.selectExpr("transaction_id AS answered_id", "micros AS answered_at")
+        unanswered = materialize(events.where(kind == "payment").join(answers, in_time, "left_anti"))
+
+        is_due = time + _ANSWER_MICROS < seen.scores
+        flagged = unanswered.where(is_due).withColumn("ingested_at", F.timestamp_micros(time))
+        self._output.append_once(flagged.select("transaction_id", "account_id", "ingested_at"), batch_id)
+
+        waiting = OwnFolder(self.folder / "state", "waiting")
+        early_scores = events.where((kind == "score") & (time >= seen.payments))
+        unanswered.where(~is_due).union(early_scores).write.parquet(str(waiting), "append")
+        self._state(batch_id).publish_json({"payments": seen.payments, "scores": seen.scores, "waiting": waiting.name})
+        if self._own_waiting:
+            self._own_waiting.remove()
+        self._own_waiting = waiting
 
     def heartbeat(self, complete_until: datetime) -> None:
         """Declare that every payment and score up to this time has landed."""
@@ -68,4 +103,4 @@ class TimeoutWatch:
         self.heartbeat(datetime(9999, 1, 1, tzinfo=UTC))
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_TIMEOUT).parquet(str(self.folder / "timeouts"))
+        return self._output.read()

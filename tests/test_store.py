@@ -3,6 +3,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators.skew import KeyFilter
 from riskloom.sources import store as store_module
 from riskloom.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from riskloom.sources.store import CommitConflict
@@ -69,3 +70,28 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_compaction_keeps_the_rows_and_spares_readers_the_join(spark, tmp_path, capsys):
+    store = store_of(spark, tmp_path, alerts=[alert("a"), alert("b")])
+    store.commit(upsert={"alerts": table(spark, "alerts", [alert("a", status="closed")])})
+    store.compact()
+    store.read("alerts").explain()
+    assert "Join" not in capsys.readouterr().out
+    assert column(store.read("alerts"), "status", "id") == ["closed", "open"]
+
+
+def test_a_small_lookup_scans_the_same_rows_however_much_the_store_holds(spark, tmp_path):
+    def rows_scanned() -> int:
+        wanted = KeyFilter(spark.sql("SELECT md5('5')"))
+        found = store.read("stored_transactions").where(wanted.admits("id")).select("id")
+        assert len(found.collect()) == 1
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    store, scanned = store_of(spark, tmp_path), []
+    for first in range(0, 150_000, 50_000):
+        payments = spark.range(first, first + 50_000, 1, 2).selectExpr("md5(string(id)) AS id")
+        store.commit(append={"stored_transactions": payments})
+        scanned.append(rows_scanned())
+    assert scanned[0] == scanned[-1] < 25_000

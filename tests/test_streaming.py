@@ -4,8 +4,9 @@ from riskloom.feature_spec import FEATURE_NAMES
 from riskloom.plans.serving import activate
 from riskloom.queries import scoring, streams
 from riskloom.sources.tables import read_table
+from riskloom.streaming import account_features
 from riskloom.streaming.account_features import AccountFeatures
-from riskloom.streaming.batches import BatchTable
+from riskloom.streaming.batches import BATCH_BYTES_SETTING, BatchTable
 from riskloom.streaming.deliveries import DeliveryRouter
 from riskloom.streaming.operations import add_to_daily_series, start_intake, start_reviews
 from riskloom.streaming.scoring import start_scoring
@@ -129,6 +130,41 @@ def test_a_payment_times_out_unless_it_fails_or_is_scored_within_two_seconds(spa
     assert column(watch.read(), "transaction_id", "transaction_id") == ["", "never", "too early", "too slow"]
 
 
+def test_payments_that_land_an_hour_out_of_order_are_still_settled(spark, tmp_path):
+    deliveries = [
+        ([payment("slow score", at(hours=2)), payment("first", at(hours=1))], [score("s1", "answered")]),
+        ([], [score("s2", "other", scored_at=at(hours=2, seconds=50))]),
+        ([payment("answered"), payment("never")], [score("s3", "slow score", scored_at=at(hours=2, seconds=1))]),
+    ]
+    for number, (payments, scores) in enumerate(deliveries):
+        write_rows(tmp_path / "payments" / f"{number}.parquet", "stored_transactions", payments)
+        write_rows(tmp_path / "scores" / f"{number}.parquet", "fraud_scores", scores)
+        watch = TimeoutWatch(spark, tmp_path / "watch")
+        watch.start(tmp_path / "payments", tmp_path / "scores", drain=True).awaitTermination()
+    watch.close()
+    watch.start(tmp_path / "payments", tmp_path / "scores", drain=True).awaitTermination()
+    assert column(watch.read(), "transaction_id", "transaction_id") == ["first", "never"]
+
+
+def test_small_history_segments_merge_and_those_of_earlier_runs_are_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(account_features, "MERGE_WIDTH", 2)
+    output = BatchTable(spark, tmp_path)
+    first_run, second_run = AccountFeatures(output), AccountFeatures(output)
+    for batch_id, job in enumerate([first_run, second_run, second_run, second_run]):
+        job.add_batch(table(spark, "stored_transactions", [payment(str(batch_id), at(batch_id))]), batch_id)
+    assert column(output.read(), "account_tx_count_1h", "transaction_id") == [0, 1, 2, 3]
+    assert (len(list((tmp_path / "history").glob("segment-*"))), len(second_run.expired_segments())) == (2, 1)
+
+
+def test_a_backlog_can_be_taken_in_bounded_batches(spark, tmp_path, configure):
+    configure({BATCH_BYTES_SETTING: 1})
+    store, output = store_of(spark, tmp_path), BatchTable(spark, tmp_path / "scores")
+    for number in range(2):
+        write_rows(tmp_path / "source" / f"{number}.parquet", "fraud_scores", [score(f"s{number}", "t")])
+    start_scoring(store, tmp_path / "source", output, drain=True).awaitTermination()
+    assert ((output.folder / "rows").names(), output.read().count()) == (["batch=0", "batch=1"], 2)
+
+
 def test_streamed_alerts_are_the_alerted_batch_scores_with_their_top_factor(spark, medium_tables):
     alerts = keyed(streams.stream_score_alerts(spark, medium_tables), "transaction_id")
     snapshots = read_table(spark, medium_tables, "fraud_scores")
