@@ -20,6 +20,8 @@ ANSWER_SECONDS = 2
 PERCENTILE_ACCURACY = 4_000
 # Distinct-count sketches of 2**14 registers have a standard error below 1%.
 SKETCH_BITS = 14
+_BYTES_PER_SKETCH = 2**30
+_SKETCH_MERGERS = 256
 
 
 def analyst_label() -> Column:
@@ -95,9 +97,12 @@ def detection_rates(scored_features: DataFrame) -> DataFrame:
     )
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Every task sends a sketch per group to one reducer, so tie their number to the cluster's size."""
-    return rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
+def _in_large_tasks(rows: DataFrame) -> DataFrame:
+    """Every task sends a percentile sketch per group to one reducer, so give each a gigabyte of input."""
+    input_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = max(input_bytes // _BYTES_PER_SKETCH, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    # A table of unknown size counts as enormous, and then keeps its partitions.
+    return rows.coalesce(min(tasks, 2**31 - 1))
 
 
 def feature_quantiles(scores: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
@@ -114,7 +119,7 @@ def feature_quantiles(scores: DataFrame, percentiles: Sequence[int] = (1, 25, 50
 
     estimates = F.map_from_arrays(F.lit(list(percentiles)), "profile.estimates")
     return (
-        _in_few_tasks(scores)
+        _in_large_tasks(scores)
         .groupBy("model_version_id")
         .agg(*map(profile, FEATURE_NAMES))
         .unpivot("model_version_id", None, "feature", "profile")
@@ -131,9 +136,13 @@ def active_accounts(transactions: DataFrame, days: int = 30) -> DataFrame:
     counted = {"accounts": "account_id", "devices": "device_id"}
     sketches = (F.hll_sketch_agg(F.nullif(F.col(c), F.lit("")), SKETCH_BITS).alias(n) for n, c in counted.items())
     daily = (
-        _in_few_tasks(transactions.where(F.isnotnull("event_time")))
-        .groupBy(utc_date("event_time").alias("day"))
+        transactions.where(F.isnotnull("event_time"))
+        # The tasks' sketches of a day are merged in two steps, so that no reducer gets them all.
+        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy(utc_date("event_time").alias("day"), "merger")
         .agg(F.count("*").alias("rows"), *sketches)
+        .groupBy("day")
+        .agg(F.sum("rows").alias("rows"), *(F.hll_union_agg(name, True).alias(name) for name in counted))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     )
     own_day = F.col("age") == 0

@@ -9,7 +9,7 @@ from riskloom.functions.clock import TimeRange
 from riskloom.operators import alerts
 from riskloom.operators.alerts import AlertSearch, QueueKey
 from riskloom.queries.scoring import RANKED_FACTORS_SQL
-from riskloom.sources.tables import read_tables
+from riskloom.sources.tables import read_table, read_tables
 
 OPEN_ALERTS = AlertSearch(TimeRange(datetime(2025, 8, 2, tzinfo=UTC), datetime(2025, 9, 2, tzinfo=UTC)), "open")
 BOOKMARK = QueueKey(Decimal("0.9"), datetime(2025, 7, 1, tzinfo=UTC), "80000000-0000-0000-0000-000000000000")
@@ -125,3 +125,21 @@ FROM alerts a JOIN ({BANDED_SCORES_SQL}) s ON s.id = fraud_score_id JOIN ({RANKE
 JOIN stored_transactions t ON t.id = transaction_id JOIN merchants m ON m.id = merchant_id
 LEFT JOIN model_versions v ON v.id = model_version_id
 """
+
+
+def lookup_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every alert id that analysts' commands name, the alert's summary or why there is none."""
+    requested = read_table(spark, folder, "review_commands").select("alert_id")
+    return alerts.lookup_alerts(_context(spark, folder), requested)
+
+
+ALERT_LOOKUPS_SQL = f"""
+WITH asked AS (
+    SELECT DISTINCT alert_id AS requested_id,
+        regexp_full_match(alert_id, '[0-9a-fA-F]{{8}}(-[0-9a-fA-F]{{4}}){{3}}-[0-9a-fA-F]{{12}}') AS well_formed
+    FROM review_commands
+)
+SELECT requested_id, CASE WHEN NOT well_formed THEN 'invalid_id' WHEN alert_id IS NULL THEN 'not_found'
+    ELSE 'found' END AS result, s.*
+FROM asked LEFT JOIN ({ALERT_SUMMARIES_SQL}) s ON alert_id = if(well_formed, lower(requested_id), NULL)
+"""

@@ -6,8 +6,18 @@ from itertools import product
 import pytest
 
 from riskloom.functions.clock import TimeRange
-from riskloom.operators.alerts import QUEUE_KEY, AlertSearch, QueueKey, alert_context, alert_detail, alert_page
+from riskloom.operators.alerts import (
+    QUEUE_KEY,
+    AlertSearch,
+    QueueKey,
+    alert_context,
+    alert_detail,
+    alert_page,
+    lookup_alerts,
+    require_alert,
+)
 from riskloom.operators.audit import audit_alert_history, audit_timeline
+from riskloom.operators.reporting import daily_summary, payment_facts
 from riskloom.operators.reviews import resolve_status_changes, latest_decisions, review_state
 from riskloom.plans.dashboard import dashboard, refresh_daily_summary
 from riskloom.plans.reviews import apply_commands
@@ -28,6 +38,7 @@ from tests.builders import (
     score,
     store_of,
     table,
+    uuid,
 )
 from tests.comparison import rows_of
 
@@ -162,6 +173,39 @@ def test_a_refresh_finds_payments_that_were_stored_after_a_later_decision(spark,
     assert column(store.read("daily_summary"), "transaction_count", "event_date") == [4]
 
 
+def test_a_refresh_finds_rows_whatever_time_they_bear(spark, store):
+    refresh_daily_summary(store)
+    equal_time = {"stored_transactions": [payment("t4")]}
+    rescored = {"fraud_scores": [score("s4", "t4", scored_at=at(days=900))], "alerts": [alert("a4", "s4", "open", at(days=900))]}
+    backlog = {
+        "stored_transactions": [payment("t5", at(days=-9))],
+        "fraud_scores": [score("s5", "t5", scored_at=at(days=-9))],
+        "alerts": [alert("a5", "s5", "open", at(days=-9))],
+        "review_decisions": [decision("d", "a1", "legitimate", at(days=-1))],
+    }
+    for added in (equal_time, rescored, backlog):
+        store.commit(append={name: table(spark, name, rows) for name, rows in added.items()})
+        refresh_daily_summary(store)
+        in_full = daily_summary(payment_facts(*store.read_all(*backlog)))
+        assert sorted(store.read("daily_summary").collect()) == sorted(in_full.collect())
+    assert column(store.read("daily_summary"), "alert_count", "event_date") == [1, 4]
+
+
+def test_lookups_answer_every_id_and_refuse_bad_input(spark, store):
+    store.commit(append={"alerts": table(spark, "alerts", [alert(uuid(1), "s1"), alert(uuid(2), "no such score")])})
+    expected = {uuid(1).upper(): "found", uuid(2): "not_found", uuid(1) + "\n": "invalid_id", "a1": "invalid_id"}
+    asked = table(spark, "alerts", map(alert, [*expected] * 2)).select("id")
+    answers = keyed(lookup_alerts(context_of(store), asked), "requested_id")
+    assert {id: answer["result"] for id, answer in answers.items()} == expected
+    assert [answers[id]["transaction_id"] for id in expected] == ["t1", None, None, None]
+    with pytest.raises(LookupError):
+        require_alert(context_of(store), uuid(3))
+    with pytest.raises(ValueError, match="not an alert id"):
+        require_alert(context_of(store), "a1")
+    with pytest.raises(ValueError, match="status"):
+        AlertSearch(status="Open")
+
+
 def test_the_audit_names_each_row_that_breaks_a_rule(spark, tmp_path):
     broken = store_of(
         spark,
