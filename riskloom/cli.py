@@ -8,7 +8,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from typing import Literal, get_args, get_origin
 
@@ -19,7 +19,7 @@ from riskloom.functions.clock import TimeRange
 from riskloom.models.registry import active_model_summary
 from riskloom.models.training import DEFAULT_SEED, TreeSettings
 from riskloom.operators import alerts
-from riskloom.plans import chain, dashboard, features, intake, reference, reviews, serving, training, validation
+from riskloom.plans import chain, dashboard, features, intake, loading, reference, reviews, serving, training, validation
 from riskloom.schemas import TABLES
 from riskloom.session import build_session
 from riskloom.sources.dataset import FeatureDataset
@@ -29,7 +29,7 @@ from riskloom.sources.store import Store
 from riskloom.sources.synthetic import generate_history
 from riskloom.sources.tables import read_history
 from riskloom.streaming import operations, scoring
-from riskloom.streaming.account_features import start_account_features
+from riskloom.streaming.account_features import AccountFeatures, start_account_features
 from riskloom.streaming.batches import BatchTable
 from riskloom.streaming.deliveries import DeliveryRouter
 from riskloom.streaming.timeouts import TimeoutWatch
@@ -68,6 +68,11 @@ def build_features(spark, snapshot: str, output: str):
     return _brief(features.build_feature_dataset(spark, snapshot, output).manifest())
 
 
+def build_from_delivery(spark, delivery: str, tables: str, output: str):
+    """Build the feature dataset straight from plain JSON Lines files and the reference tables."""
+    return _brief(features.build_from_delivery(spark, delivery, tables, output).manifest())
+
+
 def backfill(spark, dataset: str, first: date, last: date):
     """Rebuild a range of dates of the feature dataset."""
     return _brief(features.backfill(FeatureDataset(spark, dataset), first, last))
@@ -83,6 +88,18 @@ def create_store(spark, store: str, tables: str):
     return {"version": Store.create(spark, store, tables).version}
 
 
+def load_store(spark, store: str, tables: str):
+    """Copy tables into an empty store, setting aside the rows that break its constraints."""
+    target = Store(spark, store)
+    loading.load_store(target, tables)
+    return target.read("rejected_rows").groupBy("table_name", "rejection").count()
+
+
+def compact_store(spark, store: str):
+    """Fold a store's updates into its tables."""
+    Store(spark, store).run_on_latest(Store.compact)
+
+
 def train(spark, dataset: str, store: str, seed: int = DEFAULT_SEED):
     """Train on the feature dataset; export the model into the store and register it as a candidate."""
     settings = TreeSettings(seed=seed)
@@ -177,6 +194,7 @@ def show_alert(spark, store: str, id: str):
     """Show the case file of an alert."""
     view = Store(spark, store)
     about_alerts = [_alert_context(view), *view.read_all("alert_history", "review_decisions")]
+    id = alerts.require_alert(about_alerts[0], id)
     context, history, decisions = (rows.where(rows["alert_id"] == id) for rows in about_alerts)
     return alerts.alert_detail(context, view.read("model_versions"), history, decisions)
 
@@ -222,14 +240,20 @@ def stream_features(spark, source: str, output: str, drain: bool = False):
     start_account_features(source, BatchTable(spark, output), drain=drain).awaitTermination()
 
 
+def show_expired_history(spark, output: str):
+    """List the history folders that earlier runs of stream-features left and that may be removed."""
+    return AccountFeatures(BatchTable(spark, output)).expired_segments()
+
+
 def stream_deliveries(spark, store: str, source: str, output: str, drain: bool = False):
     """Route delivered payment lines to the valid rows or the quarantine as they land."""
     DeliveryRouter(spark, output).start(Store(spark, store), source, drain=drain).awaitTermination()
 
 
-def stream_timeouts(spark, payments: str, scores: str, output: str, drain: bool = False):
+def stream_timeouts(spark, payments: str, scores: str, output: str, disorder_seconds: int = 60, drain: bool = False):
     """Flag payments that get no result in time."""
-    TimeoutWatch(spark, output).start(payments, scores, drain=drain).awaitTermination()
+    watch = TimeoutWatch(spark, output, timedelta(seconds=disorder_seconds))
+    watch.start(payments, scores, drain=drain).awaitTermination()
 
 
 COMMANDS = (
@@ -237,9 +261,12 @@ COMMANDS = (
     export_snapshot,
     import_snapshot,
     build_features,
+    build_from_delivery,
     backfill,
     merge_delivery,
     create_store,
+    load_store,
+    compact_store,
     train,
     retrain,
     evaluate,
@@ -262,6 +289,7 @@ COMMANDS = (
     stream_to_store,
     stream_scores,
     stream_features,
+    show_expired_history,
     stream_deliveries,
     stream_timeouts,
 )

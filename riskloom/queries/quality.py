@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import fingerprint, quality
+from riskloom.plans.loading import load_report, load_store
 from riskloom.plans.reference import upsert_reference_data
 from riskloom.plans.validation import audit_store, replay_quarantine, validate_history
 from riskloom.queries.reference import DELIVERED_FIELDS_SQL, MERGED_REFERENCE_SQL
 from riskloom.queries.workspace import STORE_TIME, fresh_snapshot, fresh_store
 from riskloom.sources import deliveries
 from riskloom.sources.scratch import scratch_folder
+from riskloom.sources.store import Store
 from riskloom.sources.tables import read_history, read_table
 
 
@@ -233,3 +235,10 @@ SELECT table_name, column_name, 'reference', (
 UNION ALL
 SELECT 'model_versions', 'status', 'one_active', greatest(count(*) - 1, 0) FROM model_versions WHERE status = 'active'
 """
+
+
+def store_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each operational row was loaded into a constraint-checked store, or why not."""
+    store = Store(spark, scratch_folder(spark, "store"))
+    load_store(store, folder)
+    return load_report(store)

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.clock import normalize_utc
 from riskloom.operators import privacy, reference
 from riskloom.plans.reference import upsert_reference_data
 from riskloom.queries.workspace import STORE_TIME, fresh_store
-from riskloom.sources import synthetic
 from riskloom.sources.tables import read_table, read_tables
 
 SALT = 20260727
@@ -105,8 +105,7 @@ def redact_request_bodies(spark: SparkSession, folder: str) -> DataFrame:
     return privacy.redact_bodies(read_table(spark, folder, "score_requests").select("request_id", "body"))
 
 
-def generate_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Twenty synthetic payments per account, at the known merchants, with planted fraud."""
-    accounts, merchants = read_tables(spark, folder, "accounts", "merchants")
-    count = synthetic.PAYMENTS_PER_ACCOUNT * accounts.count()
-    return synthetic.generate_transactions(SALT, count, synthetic.numbered(accounts), synthetic.numbered(merchants))
+def redact_service_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed log records with every secret masked, at any depth, and their clock readings as UTC instants."""
+    logs = read_table(spark, folder, "service_logs")
+    return privacy.redact_fields(logs.withColumn("logged_at", normalize_utc(logs["logged_at"])))

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import DAY_SECONDS
 from riskloom.functions.identity import derived_id, device_token
-from riskloom.operators.skew import Ordering
 from riskloom.schemas import CHANNELS, MONEY, TRANSACTION_COLUMNS
 
 # The UUID namespace, value lists and distributions of generated rows.
 NAMESPACE = UUID("d8f330e8-906c-4c9b-b24e-f1faf5ab5c61")
-COUNTRIES = ("US", "GB", "CA", "DE")
-REGIONS = ("NY", "LND", "ON", "BE")
+LOCATIONS = (("US", "NY"), ("GB", "LND"), ("CA", "ON"), ("DE", "BE"))
+COUNTRIES, REGIONS = zip(*LOCATIONS)
 CATEGORY_CODES = ("5411", "5812", "5732", "7995")
 TIER_DRAWS = ("low", "low", "medium", "high")
 SMALL_BUSINESS_SHARE = 0.15
@@ -78,12 +77,6 @@ def generate_merchants(spark: SparkSession, seed: int, count: int) -> DataFrame:
     )
 
 
-def numbered(rows: DataFrame) -> DataFrame:
-    """Number existing accounts or merchants from 0 by id, so that payments can be drawn for them."""
-    counted = Ordering.of(rows, [], ["id"]).running(rows, total={"number": F.lit(1)})
-    return counted.withColumn("number", F.col("number") - 1)
-
-
 def generate_transactions(seed: int, count: int, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
     """Labelled payments between accounts and merchants that each have a ``number`` from 0."""
     account_count, merchant_count = accounts.count(), merchants.count()

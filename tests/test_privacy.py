@@ -1,11 +1,12 @@
 """All secrets and all broken text in this file are made up for the tests."""
 
 import json
+from datetime import UTC
 from decimal import Decimal
 
 from riskloom.functions.redaction import MASK, SENSITIVE_KEYS
 from riskloom.operators.privacy import redact_bodies, redact_fields
-from riskloom.queries.reference import redact_request_bodies
+from riskloom.queries.reference import redact_request_bodies, redact_service_logs
 from riskloom.sources.tables import read_table
 from tests.builders import column, keyed, requests, table
 from tests.comparison import rows_of
@@ -85,3 +86,18 @@ def test_typed_columns_are_masked_by_name(spark):
         "counts": {"pin": None, "tries": 3},
         "absent": None,
     }
+
+
+def test_logs_lose_their_secrets_and_nothing_else(spark, small_tables):
+    def hidden(value):
+        if isinstance(value, list):
+            return list(map(hidden, value))
+        if not isinstance(value, dict):
+            return value
+        if (value.get("key") or "").lower() in SENSITIVE_KEYS:
+            return value | {"value": MASK}
+        return {name: MASK if name in SENSITIVE_KEYS else hidden(item) for name, item in value.items()}
+
+    logs = keyed(read_table(spark, small_tables, "service_logs"), "log_id")
+    expected = {id: hidden(row) | {"logged_at": row["logged_at"].replace(tzinfo=UTC)} for id, row in logs.items()}
+    assert keyed(redact_service_logs(spark, small_tables), "log_id") == expected

@@ -8,9 +8,7 @@ import pytest
 
 from riskloom.operators.quality import valid_transactions
 from riskloom.operators.splits import chronological_split
-from riskloom.queries import reference
 from riskloom.sources.synthetic import NAMESPACE, generate_history
-from riskloom.sources.tables import read_tables
 from tests.builders import keyed
 from tests.comparison import assert_same_rows, rows_of
 
@@ -46,9 +44,3 @@ def test_generated_history_is_valid_and_follows_its_distributions(spark):
     assert business_share == pytest.approx(0.15, abs=0.03)
     homes = {(row["home_country"], row["home_region"]) for row in owners.values()}
     assert homes == {("US", "NY"), ("GB", "LND"), ("CA", "ON"), ("DE", "BE")}
-
-
-def test_payments_can_be_drawn_for_existing_accounts(spark, small_tables):
-    accounts, merchants = read_tables(spark, small_tables, "accounts", "merchants")
-    drawn = reference.generate_transactions(spark, small_tables)
-    assert valid_transactions(drawn, accounts, merchants).count() == 20 * accounts.count()
