@@ -6,6 +6,8 @@ other. Rows with a null or repeated id are judged by their own text, a null ``la
 carried along, and no rows in give no rows out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from riskloom.llm.jaccard_join import JaccardJoin
 from riskloom.llm.line_dedup import drop_frequent_lines
 from riskloom.llm.quality_rules import apply_quality_rules
 from riskloom.llm.queries import encode_with_digests, read_corpus_table
+from riskloom.session import build_session
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_and_free(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("--tables", required=True, help="folder with documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
