@@ -19,7 +19,18 @@ from riskloom.functions.clock import TimeRange
 from riskloom.models.registry import active_model_summary
 from riskloom.models.training import DEFAULT_SEED, TreeSettings
 from riskloom.operators import alerts
-from riskloom.plans import chain, dashboard, features, intake, loading, reference, reviews, serving, training, validation
+from riskloom.plans import (
+    chain,
+    dashboard,
+    features,
+    intake,
+    loading,
+    reference,
+    reviews,
+    serving,
+    training,
+    validation,
+)
 from riskloom.schemas import TABLES
 from riskloom.session import build_session
 from riskloom.sources.dataset import FeatureDataset

@@ -75,11 +75,12 @@ def _judge(name: str, table: DataFrame, judged: Mapping[str, DataFrame]) -> Data
     rows = table.withColumn("fault", F.lit(None).cast("struct<rejection: string, column_name: string>"))
     parents = _parents_of(name)
     for column, parent in parents.items():
-        verdicts = judged[parent].groupBy(F.col("id").alias(column)).agg(F.bool_or(F.isnull("fault")).alias(f"_{column}"))
-        rows = join_summary(rows, verdicts, column)
+        accepted = F.bool_or(F.isnull("fault")).alias(f"_{column}")
+        rows = join_summary(rows, judged[parent].groupBy(F.col("id").alias(column)).agg(accepted), column)
     missing = {column: F.isnotnull(column) & F.isnull(f"_{column}") for column in parents}
+    rejected = {column: ~F.col(f"_{column}") for column in parents}
     rows = rows.withColumn("fault", _first_fault("missing_parent", missing))
-    rows = rows.withColumn("fault", _first_fault("rejected_parent", {column: ~F.col(f"_{column}") for column in parents}))
+    rows = rows.withColumn("fault", _first_fault("rejected_parent", rejected))
 
     # The serial number only decides between rows that agree in time and id.
     place = F.struct(_RECORDED_AT.get(name, "created_at"), "id", F.monotonically_increasing_id().alias("serial"))
@@ -94,7 +95,8 @@ def _judge(name: str, table: DataFrame, judged: Mapping[str, DataFrame]) -> Data
     if name == "model_versions":
         active = F.col("status") == "active"
         greatest = rows.where(active & F.isnull("fault")).agg(F.max("version")).first()[0]
-        rows = rows.withColumn("fault", _first_fault("second_active", {"status": active & (F.col("version") < greatest)}))
+        outranked = {"status": active & (F.col("version") < greatest)}
+        rows = rows.withColumn("fault", _first_fault("second_active", outranked))
     return rows.drop("_place")
 
 

@@ -198,7 +198,7 @@ STORE_TABLES = TABLES | {
     ),
     "command_results": record(command_id=COUNT, alert_id=TEXT, kind=TEXT, result=TEXT),
     "rejected_rows": record(
-        table_name=TEXT, id=TEXT, rejection=TEXT, column_name=TEXT, **{name: TABLES[name] for name in OPERATIONAL_TABLES}
+        table_name=TEXT, id=TEXT, rejection=TEXT, column_name=TEXT, **{n: TABLES[n] for n in OPERATIONAL_TABLES}
     ),
     "first_lines": record(id=TEXT, line_id=COUNT),
     "unusable_lines": TABLES["snapshot_lines"],

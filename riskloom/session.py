@@ -25,3 +25,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Get or create a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("riskloom").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def apply_settings(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere those of the settings that can still be changed."""
+    for key in filter(spark.conf.isModifiable, SETTINGS):
+        spark.conf.set(key, SETTINGS[key])
+    return spark

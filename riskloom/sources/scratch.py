@@ -22,7 +22,9 @@ def shared_folder(spark: SparkSession) -> Location:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="riskloom-")
+        own = OwnFolder(Location(spark, tempfile.gettempdir()), "riskloom")
+        own.remove_at_exit()
+        folder = str(own)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return Location(spark, folder)

@@ -63,9 +63,9 @@ class TimeoutWatch:
         before = self._state(batch_id - 1).read_json() if batch_id else {"payments": _BEGINNING, "scores": _BEGINNING}
         late = F.when((kind == "payment") & (time < before["payments"]), time)
         reached = F.when(kind == "heartbeat", time + 1).otherwise(time - self._disorder)
+        clocks = {"payments": kind != "score", "scores": kind.isin("score", "heartbeat")}
         seen = events.agg(
-            F.greatest(F.max(F.when(kind != "score", reached)), F.lit(before["payments"])).alias("payments"),
-            F.greatest(F.max(F.when(kind.isin("score", "heartbeat"), reached)), F.lit(before["scores"])).alias("scores"),
+            *(F.greatest(F.max(F.when(own, reached)), F.lit(before[name])).alias(name) for name, own in clocks.items()),
             F.min(late).alias("late_from"),
             (F.max(late) + _ANSWER_MICROS).alias("late_until"),
         ).first()

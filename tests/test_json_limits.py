@@ -25,8 +25,9 @@ def test_a_request_amount_is_judged_by_all_its_digits_and_extra_keys_at_any_dept
         "1e99999999999999999999": None,
         nested(1_100): None,
     }
-    cases = [(body(amount="?").replace('"?"', text), [] if value else ["amount"], value) for text, value in amounts.items()]
-    extras = {nested(1_100): "extra_key", f'1, "{"k" * 60_000}": 1': "extra_key", nested(1_100)[:-1]: "body", "[01]": "body"}
+    cases = [(body(amount="?").replace('"?"', text), [] if ok else ["amount"], ok) for text, ok in amounts.items()]
+    extras = {nested(1_100): "extra_key", f'1, "{"k" * 60_000}": 1': "extra_key"}
+    extras |= {nested(1_100)[:-1]: "body", "[01]": "body"}
     cases += [(body(note="?").replace('"?"', text), [error], None) for text, error in extras.items()]
     cases += [(body(note=[]) + tail, ["body"], None) for tail in (',"x":1', ",{}", "}")]
     checked = validate_requests(table(spark, "score_requests", requests(*(text for text, *_ in cases))))
@@ -46,7 +47,8 @@ def test_delivered_numbers_keep_their_text_and_round_exactly(spark):
     texts = [f'{{"region": 0, "r\\u0065gion": {region}, "amount": {amount}, "id": "a"}}' for region, amount, _ in cases]
     scanned = scan_transaction_lines(table(spark, "snapshot_lines", lines(*texts, "{" + " " * 10_000 + "}")))
     found = [row[1:] for row in sorted(scanned.select("line_id", "corrupt", "id", "region", "amount").collect())]
-    assert found == [(False, "a", region, cents and Decimal(cents)) for region, _, cents in cases] + [(False, *[None] * 3)]
+    assert found.pop() == (False, None, None, None)
+    assert found == [(False, "a", region, cents and Decimal(cents)) for region, _, cents in cases]
 
 
 def test_secrets_are_masked_at_any_depth(spark):

@@ -42,7 +42,8 @@ def test_rejections_cascade_and_the_loaded_store_is_sound(spark, tmp_path):
     )
     # The payments' times are stored without a zone, and the test session is not in UTC.
     payments = pq.read_table(tmp_path / "stored_transactions.parquet")
-    zoneless = payments.drop_columns("event_time").append_column("event_time", payments["event_time"].cast(pa.timestamp("us")))
+    readings = payments["event_time"].cast(pa.timestamp("us"))
+    zoneless = payments.drop_columns("event_time").append_column("event_time", readings)
     pq.write_table(zoneless, tmp_path / "stored_transactions.parquet")
 
     store = Store(spark, tmp_path / "store")

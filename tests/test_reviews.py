@@ -176,7 +176,8 @@ def test_a_refresh_finds_payments_that_were_stored_after_a_later_decision(spark,
 def test_a_refresh_finds_rows_whatever_time_they_bear(spark, store):
     refresh_daily_summary(store)
     equal_time = {"stored_transactions": [payment("t4")]}
-    rescored = {"fraud_scores": [score("s4", "t4", scored_at=at(days=900))], "alerts": [alert("a4", "s4", "open", at(days=900))]}
+    now = at(days=900)
+    rescored = {"fraud_scores": [score("s4", "t4", scored_at=now)], "alerts": [alert("a4", "s4", "open", now)]}
     backlog = {
         "stored_transactions": [payment("t5", at(days=-9))],
         "fraud_scores": [score("s5", "t5", scored_at=at(days=-9))],

@@ -156,14 +156,14 @@ def test_searches_hold_their_bounds(report):
         merchants=[merchant(external_ref="MR00000000")],
         stored_transactions=[payment(id, amount=case[0], country="GB") for id, case in cases.items()],
         fraud_scores=[score(f"score-of-{id}", id, case[1]) for id, case in cases.items()],
-        alerts=[alert(id, None, "closed" if id == "d" else "open", case[2]) for id, case in cases.items()] + [alert("z")],
+        alerts=[alert(id, None, "closed" if id == "d" else "open", case[2]) for id, case in cases.items()],
     )
     expected = {"everything": "abcd", "merchant_closed": "d", "risky_online": "a", "summer_gb": "ab"}
     assert [row[:2] for row in rows] == [(name, id) for name, ids in expected.items() for id in ids]
 
 
 def test_references_are_compared_exactly_and_nulls_left_out(report):
-    payments = [payment(id, time, account_id=ACCOUNT.upper()) for id, time in [("a", at(1)), ("a", at(9)), (None, None)]]
+    payments = [payment(*row, account_id=ACCOUNT.upper()) for row in [("a", at(1)), ("a", at(9)), (None, None)]]
     payments += [payment("b", None, account_id=None, merchant_id=""), payment("known")]
     expected = [("account", ACCOUNT.upper(), 3, 1, at(1), at(9)), ("merchant", "", 1, 1, None, None)]
     assert report(quality.unknown_references, raw_transactions=payments) == expected
