@@ -191,7 +191,8 @@ def _a_few_blocks() -> Column:
     number, count = F.col("number"), F.col("partner_blocks")
     relatives = F.array(F.floor((number - 1) / 2), number, 2 * number + 1, 2 * number + 2)
     at_home = F.filter(relatives, lambda relative: relative.between(0, count - 1))
-    return F.when(F.col("home") == F.col("partner"), at_home).otherwise(F.sequence(number % count, count - 1, "n_blocks"))
+    round_robin = F.sequence(number % count, count - 1, "n_blocks")
+    return F.when(F.col("home") == F.col("partner"), at_home).otherwise(round_robin)
 
 
 def _tile_links(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -147,13 +147,14 @@ def _profiles(
     chunk: pa.Table, shingles: np.ndarray, frequencies: np.ndarray, offsets: np.ndarray, similarity: Similarity
 ) -> pa.Table:
     sets = [slice(*bounds) for bounds in pairwise(offsets.tolist())]
+    candidates = [_candidate(shingles[own], frequencies[own], similarity) for own in sets]
     return pa.table(
         {
             "doc_id": chunk["doc_id"],
             "row_key": chunk["row_key"].cast(_ROW_KEY),
             "size": np.diff(offsets),
             "set_key": [xxhash.xxh3_128_digest(shingles[own]) for own in sets],
-            "candidate": pa.array([_candidate(shingles[own], frequencies[own], similarity) for own in sets], _CANDIDATE),
+            "candidate": pa.array(candidates, _CANDIDATE),
         }
     )
 

@@ -45,7 +45,8 @@ def test_no_two_substitutions_hide_a_window(spark):
 def test_a_leak_is_found_at_the_end_of_a_long_text_and_clean_texts_are_left_alone(spark):
     item = prose(30, 0)
     benchmark = table(spark, ITEMS, [(5, item), (4, item), (4, item), (6, None), (8, "")])
-    flags = flag_contamination(documents(spark, [f"{prose(150_000, 1)} {item}", prose(500, 2), *AWKWARD_TEXTS]), benchmark)
+    docs = documents(spark, [f"{prose(150_000, 1)} {item}", prose(500, 2), *AWKWARD_TEXTS])
+    flags = flag_contamination(docs, benchmark)
     found = values(flags, "doc_id", "contaminated", "n_overlap_tokens", "item_id")
     assert found[0] == (0, True, 30, 4) and {row[1:] for row in found[1:]} == {(False, 0, None)}
 

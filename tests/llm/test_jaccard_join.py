@@ -78,7 +78,8 @@ def test_long_texts_are_compared_whole_and_a_shared_id_links_nothing(spark):
     words = [f"w{n}" for n in range(150_000)]
     rows = [(5, edited(words, ())), (6, edited(words, {9, 149_000})), (5, edited(words, range(100_000, 150_000)))]
     found = JaccardJoin.of(table(spark, "doc_id long, text string", [*rows, (4, rows[2][1])])).components()
-    assert values(found, "doc_id", "component_id", "is_first") == [(4, 4, True), (5, 4, False), (5, 5, True), (6, 5, False)]
+    expected = [(4, 4, True), (5, 4, False), (5, 5, True), (6, 5, False)]
+    assert values(found, "doc_id", "component_id", "is_first") == expected
 
 
 def test_odd_rows_and_an_empty_table(spark):

@@ -41,7 +41,8 @@ def test_unseen_texts_get_their_language(spark):
         return " ".join(invented_words(length, seed, SYLLABLES[language]))
 
     training = [(text(language, 30, seed), language) for language in SYLLABLES for seed in range(10)]
-    model = fit_language_model(table(spark, "text string, lang string", [*training, ("zzz", None), (None, "ta")]), RANKS)
+    training += [("zzz", None), (None, "ta")]
+    model = fit_language_model(table(spark, "text string, lang string", training), RANKS)
     cases = [(text(language, 3, seed), language) for language in SYLLABLES for seed in range(50, 70)]
     cases += [
         (text("tc", 9, 0).upper() + "!!!", "tc"),
@@ -49,7 +50,8 @@ def test_unseen_texts_get_their_language(spark):
         (text("tb", 20_000, 2).replace(" ", ""), "tb"),
         *((blank, "und") for blank in (None, "", " 12 + 3 … 🙂")),
     ]
-    found = values(predict_languages(documents(spark, [text for text, _ in cases]), model), "doc_id", "lang_pred", "score")
+    docs = documents(spark, [text for text, _ in cases])
+    found = values(predict_languages(docs, model), "doc_id", "lang_pred", "score")
     assert [language for _, language, _ in found] == [language for _, language in cases]
     assert all(score == 0 if language == "und" else 0.9 < score <= 1 for _, language, score in found)
 

@@ -40,7 +40,8 @@ def test_frequent_lines_go_as_a_count_by_hand_says(spark, way):
     draw = random.Random(0)
     spellings = ["line {}", " LINE {}\r", "\tLine {} ", "línea {}", "LÍNEA {}", "", " "]
     texts = ["\n".join(draw.choice(spellings).format(draw.randint(0, 25)) for _ in range(8)) for _ in range(80)]
-    texts += ["nine\nten\nnine"] * 9 + ["ten", "\n".join(f"long {n}" for n in range(100_000)) + "\nline 3", *AWKWARD_TEXTS]
+    texts += ["nine\nten\nnine"] * 9 + ["ten", *AWKWARD_TEXTS]
+    texts.append("\n".join(f"long {n}" for n in range(100_000)) + "\nline 3")
     docs = documents(spark, texts)
     index = LineIndex.build(docs, keys_per_shard=20)
     assert index.n_shards > 2

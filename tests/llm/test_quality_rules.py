@@ -51,8 +51,8 @@ def test_the_binomial_tail_is_exact(spark):
 def test_the_guarantee_holds_in_all_strata_at_once(spark):
     # Good documents have a ratio uniform on 0 to 1, so a cutoff c truly rejects 1 - c of them.
     draw, rule = random.Random(1), Rule("r", "count", "total", tuple(n / 100 for n in range(70, 100)))
-    rows = [(n, f"s{n % 40}", draw.random(), 1.0, False, int(n >= 8_000)) for n in range(28_000)]
-    signals = table(spark, "doc_id long, stratum string, count double, total double, base_failed boolean, quality int", rows)
+    rows = [(n, int(n >= 8_000), f"s{n % 40}", draw.random(), 1.0, False) for n in range(28_000)]
+    signals = table(spark, f"{LABELS}, stratum string, count double, total double, base_failed boolean", rows)
     budget = RiskBudget(false_rejection=0.1, rejection_cost=0)
     chosen = choose_cutoffs(certify_cutoffs(signals, signals, budget, [rule]), budget)
     risks = [1 - cutoffs["r"] for _, cutoffs in chosen.collect()]

@@ -15,6 +15,7 @@ def record(host: str, bad: int, good: int) -> list[tuple]:
 
 
 def test_hosts_paths_and_the_longest_rule(spark):
+    long_path = "/de/" + "x" * 200_000
     cases = [
         ("HTTP://Www.Example.NET/en/A?x=/y#z", "www.example.net", "/en/A", "example.net/en/", "allow"),
         ("https://example.net/EN/", "example.net", "/EN/", "net/", "block"),
@@ -22,7 +23,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
         ("https://example.net?/en/", "example.net", "", None, "allow"),
         ("x://net/#a://b", "net", "/", "net/", "block"),
         ("https://É.planet/", "É.planet", "/", None, "allow"),
-        ("https://a.example.com/de/" + "x" * 200_000, "a.example.com", "/de/" + "x" * 200_000, "example.com/de/", "block"),
+        (f"https://a.example.com{long_path}", "a.example.com", long_path, "example.com/de/", "block"),
         ("https://tie.org/fr/", "tie.org", "/fr/", "org/fr/", "block"),
         ("example.net/en/", "", "", None, "allow"),
         ("", "", "", None, "allow"),
@@ -72,7 +73,8 @@ def test_shrinking_beats_raw_shares_and_the_bound_holds(spark):
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    rows = [(1, "http://a.com/", "x", "x", True)] * 2 + [(None, "http://a.net/", "x", "x", None), (2, None, "x", "x", True)]
+    rows = [(1, "http://a.com/", "x", "x", True)] * 2
+    rows += [(None, "http://a.net/", "x", "x", None), (2, None, "x", "x", True)]
     pages = table(spark, f"{PAGES}, host string, verdict string, bad boolean", rows)
     found = values(filter_urls(pages, pages, URL_RULES), "page_id", "host", "verdict")
     assert found == [(1, "a.com", "allow"), (1, "a.com", "allow"), (2, "", "allow"), (None, "a.net", "block")]
