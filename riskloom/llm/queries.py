@@ -12,7 +12,7 @@ from riskloom.llm.byte_bpe import decode_documents, encode_documents
 from riskloom.llm.decontamination import flag_contamination
 from riskloom.llm.documents import WORD
 from riskloom.llm.jaccard_join import JaccardJoin
-from riskloom.llm.language_id import LanguageModel
+from riskloom.llm.language_id import fit_language_model, predict_languages
 from riskloom.llm.line_dedup import drop_frequent_lines
 from riskloom.llm.quality_classifier import QualityClassifier
 from riskloom.llm.quality_rules import apply_quality_rules
@@ -47,14 +47,15 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality counts, and whether the rules calibrated for its language keep it."""
     verdicts = apply_quality_rules(read_corpus_table(spark, folder), read_corpus_table(spark, folder, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return verdicts.select("doc_id", *counts, "base_failed", "kept", F.concat_ws(",", "failed_rules").alias("failed_rules"))
+    failed_rules = F.concat_ws(",", "failed_rules").alias("failed_rules")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", failed_rules)
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that has not seen the third marked ``held_out``."""
     docs, held_out = read_corpus_table(spark, folder), _in_fold(1, 3)
-    model = LanguageModel.fit(docs.where(~held_out), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return model.predict(docs).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    model = fit_language_model(docs.where(~held_out), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
