@@ -138,11 +138,16 @@ class Store:
         changes = {**append, **upsert, **replace}
         if len(changes) != len(append) + len(upsert) + len(replace):
             raise ValueError("A commit can change each table in one way only")
-        paths = run_together(self.spark, (partial(self._write, *change) for change in changes.items()))
-        tables = dict(self._tables)
-        for name, path in zip(changes, paths):
+
+        def write(name: str) -> str:
+            path = self._write(name, changes[name])
             if name == "fraud_scores" and name not in replace:
                 self._require_first_scores(path, name in upsert)
+            return path
+
+        paths = run_together(self.spark, (partial(write, name) for name in changes))
+        tables = dict(self._tables)
+        for name, path in zip(changes, paths):
             parts = [*tables.get(name, []), {"path": path, "upsert": name in upsert, "generation": 0}]
             tables[name] = _whole_table(path) if name in replace else self._merge_recent(name, parts)
         self._publish(tables, self.progress | dict(progress or {}))

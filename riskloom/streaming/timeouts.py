@@ -43,13 +43,14 @@ class TimeoutWatch:
 
     def start(self, payments: AnyPath, scores: AnyPath, *, drain: bool = False) -> StreamingQuery:
         beats = (self.folder / "heartbeats").make_folder()
-        # A heartbeat must not overtake the files it speaks of, so no backlog is left for later.
+        # A heartbeat must not overtake the files it speaks of, so its source is polled first and no backlog waits.
         asked = arrivals(self.spark, payments, "stored_transactions", whole_backlog=True).selectExpr(
             "if(failure_code IS NULL, 'payment', 'failure')", "id", "account_id", "unix_micros(ingested_at)"
         )
         beating = self.spark.readStream.schema(record(complete_until=TIME)).json(str(beats))
-        events = _score_events(arrivals(self.spark, scores, "fraud_scores", whole_backlog=True)).union(asked)
-        events = events.union(beating.selectExpr("'heartbeat'", "null", "null", "unix_micros(complete_until)"))
+        answered = _score_events(arrivals(self.spark, scores, "fraud_scores", whole_backlog=True))
+        events = beating.selectExpr("'heartbeat'", "string(null)", "string(null)", "unix_micros(complete_until)")
+        events = events.toDF(*_EVENT.names).union(asked).union(answered)
         return for_each_batch(events, lambda *batch: self._settle(*batch, scores), self._output.checkpoint, drain=drain)
 
     def _state(self, batch_id: int) -> Location:
