@@ -119,7 +119,8 @@ def _with_ancestors(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     """Add ``suffix`` and registered ``domain``, ignoring user and port. An IP address is its own domain."""
     name, tails = F.col("name"), F.col("tails")
     named = hosts.withColumn("name", F.regexp_replace("host", r"^.*@|\.?(:\d*)?\z", ""))
-    all_tails = F.expr(r"transform(split(name, '\\.'), (label, n) -> substring_index(name, '.', -n - 1))")
+    longest_domain = 2 + max((suffix.count(".") for suffix in suffixes), default=0)
+    all_tails = F.array_distinct(F.array(*(F.substring_index(name, ".", -n) for n in range(1, longest_domain + 1))))
     known = F.transform(tails, lambda tail, n: F.when(tail.isin(*suffixes), n).otherwise(0))
     is_address = name.rlike(r"^([\d.]+|\[.*\])\z")
     suffix = F.when(is_address, "").otherwise(F.get(tails, F.array_max(known)))
