@@ -57,8 +57,9 @@ class JaccardJoin:
         """Profile all texts. ``block_sets`` and ``chunk_bytes`` size the tasks and never change a result."""
         profiles = materialize_and_free(shingle_profiles(docs, similarity, chunk_bytes))
         copies = profiles.where(F.isnotnull("candidate.home")).groupBy("set_key", "size")
-        sets = copies.agg(F.min("row_key").alias("node"), F.first("candidate").alias("candidate"))
-        sets = sets.select("set_key", "size", "node", "candidate.*")
+        sets = copies.agg(
+            F.min("row_key").alias("node"), F.count("*").alias("n_rows"), F.first("candidate").alias("candidate")
+        ).select("set_key", "size", "node", "n_rows", "candidate.*")
         return cls(similarity, block_sets, profiles, materialize_and_free(sets))
 
     def membership(self) -> DataFrame:
@@ -79,6 +80,23 @@ class JaccardJoin:
         links = self._compare(self.sets, routes, _every_block(), report, f"{_ENDS}, jaccard double")
         return links.select(_id_of(F.col("one")).alias("doc_id"), _id_of(F.col("other")).alias("other_id"), "jaccard")
 
+    def link_counts(self) -> DataFrame:
+        """Per row, ``doc_id`` and ``n_links``: how many other rows it links with, its copies included.
+
+        This compares what ``links`` compares, but the tiles count their links instead of listing them.
+        """
+
+        def report(tile: pa.Table, one: np.ndarray, other: np.ndarray, _: np.ndarray) -> pa.Table:
+            partners = np.zeros(len(tile), np.int64)
+            np.add.at(partners, np.append(one, other), tile["n_rows"].to_numpy()[np.append(other, one)])
+            return pa.table({"set_key": tile["set_key"], "partners": partners})
+
+        routes = self._routes(self.sets, self._homes(self.sets))
+        counted = self._compare(self.sets, routes, _every_block(), report, "set_key binary, partners long")
+        counted = counted.union(self.sets.select("set_key", F.col("n_rows") - 1))
+        totals = counted.groupBy("set_key").agg(F.sum("partners").alias("n_links"))
+        return join_summary(self.profiles, totals, "set_key").select("doc_id", "n_links").fillna(0, ["n_links"])
+
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``is_first`` and ``row_key``.
 
@@ -168,7 +186,7 @@ class JaccardJoin:
             F.least(own, other).alias("first_block"),
             F.greatest(own, other).alias("second_block"),
             own.alias("block"),
-            *("node", "size", "group_key", "n_indexed"),
+            *("set_key", "node", "n_rows", "size", "group_key", "n_indexed"),
             F.size("prefix").alias("n_prefix"),
             F.concat("prefix", "rest").alias("shingles"),
         )

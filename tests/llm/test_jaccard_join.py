@@ -67,6 +67,9 @@ def test_the_join_equals_comparing_all_pairs(spark, similarity, sizes):
     assert values(join.components(), "doc_id", "n_shingles", "component_id") == components
     assert values(join.membership(), "doc_id", "representative_id") == membership
     assert values(join.links(), "doc_id", "other_id", "jaccard") == links
+    linked = {frozenset(link[:2]) for link in links} | {frozenset([n]) for n, size, _ in components if size}
+    degrees = [sum({own, other} in linked for m, other in membership if m != n) for n, own in membership]
+    assert values(join.link_counts(), "doc_id", "n_links") == list(enumerate(degrees))
 
 
 def test_different_sets_with_one_prefix_and_size_form_one_group(spark):
