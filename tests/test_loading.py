@@ -2,8 +2,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from riskloom.operators.audit import REFERENCES, UNIQUE_COLUMNS
 from riskloom.plans.loading import load_report, load_store
 from riskloom.plans.validation import audit_store
+from riskloom.queries.quality import store_load_job
+from riskloom.schemas import OPERATIONAL_TABLES
 from riskloom.sources.store import SecondScore, Store
 from tests.builders import (
     ACCOUNT,
@@ -71,3 +74,19 @@ def test_rejections_cascade_and_the_loaded_store_is_sound(spark, tmp_path):
         store.commit(append={"fraud_scores": table(spark, "fraud_scores", [score("later", "good")])})
     with pytest.raises(ValueError, match="not empty"):
         load_store(store, tmp_path / "other")
+
+
+def test_the_shared_tables_load_as_a_row_by_row_check_says(spark, small_tables):
+    faults: dict[str, dict] = {}
+    for name in OPERATIONAL_TABLES:
+        rows, faults[name], held = pq.read_table(f"{small_tables}/{name}.parquet").to_pylist(), {}, set()
+        for row in sorted(rows, key=lambda row: (row.get("created_at") or row.get("scored_at") or 0, row["id"])):
+            links = [(key, faults[to]) for (own, key), to in REFERENCES.items() if own == name and row[key] is not None]
+            found = [("missing_parent", key) for key, parents in links if row[key] not in parents]
+            found += [("rejected_parent", key) for key, parents in links if any(parents.get(row[key], ()))]
+            if not found:
+                found = [("duplicate", key) for key in UNIQUE_COLUMNS[name] if (key, row[key]) in held]
+                held.update((key, row[key]) for key in UNIQUE_COLUMNS[name])
+            faults[name][row["id"]] = next(iter(found), (None, None))
+    expected = [(name, id, *fault) for name, own in faults.items() for id, fault in own.items()]
+    assert sorted(store_load_job(spark, small_tables).collect()) == sorted(expected)
