@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.skew import SLICE_ROWS_SETTING, Ordering, join_summary, unseen
+from riskloom.session import apply_settings
 from tests.builders import keyed
 
 
@@ -66,3 +67,9 @@ def test_null_keys_match_no_summary(spark):
 
 def test_unseen_rows_are_those_missing_from_the_ledger(spark):
     assert sorted(row.id for row in unseen(spark.range(5), spark.range(2, 100), "id").collect()) == [0, 1]
+
+
+def test_a_session_built_elsewhere_can_be_given_the_hot_key_settings(spark):
+    other, setting = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    other.conf.set(setting, "false")
+    assert apply_settings(other).conf.get(setting) == "true"
