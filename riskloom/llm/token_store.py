@@ -6,8 +6,8 @@ at ``offset`` within its ``part``, and the manifest says where each part starts
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, batched, chain
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from riskloom.llm.arrays import offsets_of, pack_rows, split_words, unpack_rows
+from riskloom.llm.arrays import offsets_of, pack_rows
+from riskloom.llm.batch_encoding import load_tokenizer, text_encoder, word_encoder
 from riskloom.llm.documents import doc_id, whole_text
 from riskloom.llm.grammar import Grammar
-from riskloom.llm.tasks import BATCH_BYTES, WordMemo, once_per_worker, small_batches
+from riskloom.llm.tasks import BATCH_BYTES, once_per_worker, small_batches
 from riskloom.sources.files import AnyPath, Location
 
 _SHARD = (
@@ -29,7 +29,6 @@ _SHARD = (
 )
 # Rows are megabytes long, so the writer must check a row group's size after each of them.
 _PARQUET_OPTIONS = {"parquet.block.size": 32 * 2**20, "parquet.page.size.row.check.min": 1}
-_WORDS_PER_CALL = 256
 
 
 class TokenStore:
@@ -53,11 +52,11 @@ class TokenStore:
         about ``shard_bytes`` of text and is never cut inside a document. An existing folder is an error.
 
         ``by_word`` encodes each distinct word only once. It is for tokenizers that drop white space
-        and never merge across it.
+        and merge neither across it nor from a letter into a following full stop or comma.
         """
         definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        make_encoder = _word_encoder if by_word else _text_encoder
-        encoder = once_per_worker(self.spark, lambda: make_encoder(_load_tokenizer(definition)))
+        make_encoder = word_encoder if by_word else text_encoder
+        encoder = once_per_worker(self.spark, lambda: make_encoder(load_tokenizer(definition)))
 
         def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part, offset = TaskContext.get().partitionId(), 0
@@ -120,43 +119,3 @@ def _placed_shards(batches: Iterable[pa.RecordBatch], part_starts: list[int]) ->
         for row in range(len(batch)):
             [shard] = batch.slice(row, 1).to_pylist()
             yield shard, part_starts[shard["part"]] + shard["offset"]
-
-
-def _load_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _text_encoder(tokenizer: Tokenizer) -> Callable:
-    """A function from texts to the ragged array of their ids."""
-
-    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(np.fromiter(map(len, ids), np.int64))
-
-    return encode
-
-
-def _word_encoder(tokenizer: Tokenizer) -> Callable:
-    """Like ``_text_encoder``, but the tokenizer only sees the words that it has not met yet."""
-    if tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids:
-        raise ValueError("A tokenizer that encodes white space cannot be applied word by word")
-
-    def encode_words(words: pa.BinaryArray) -> pa.BinaryArray:
-        ids, lengths = [], [np.empty(0, np.int64)]
-        for some in batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return pack_rows(np.array(ids, "<u4"), offsets_of(np.concatenate(lengths)))
-
-    memo = WordMemo(encode_words)
-
-    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, offsets = split_words(texts)
-        ids, word_offsets = unpack_rows(memo(words), "<u4")
-        return ids, word_offsets[offsets]
-
-    return encode

@@ -20,7 +20,8 @@ AWKWARD_TEXTS = [
     "naïve Straße ǅ İstanbul ΟΔΟΣ e\u0301 \u0301 日本語のテキスト 👩‍👩‍👧 ½ ٣",
     "no\u00a0break\u2003em\u3000wide\u0085next\x1cfile\x00nul\x0bv\x0cf",
     "a<|endoftext|>b <|endoftext|><|endoftext|> <|ENDOFTEXT|> <|startoftext|",
-    "1234567890 3.14 -----------------=====   trailing   ",
+    ".starts, with.a mark's, \x01 a\x01.b etc...,\u0301 ends in a letter",
+    ",1234567890 3.14 -----------------=====   trailing   ",
 ]
 
 
