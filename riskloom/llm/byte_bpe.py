@@ -26,19 +26,23 @@ BUCKET_WIDTHS = (2, 4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256)
 _NONE = 2**31 - 1
 
 
-def encode_documents(docs: DataFrame, ranks_path: str | Path) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks_path: str | Path, round_trip: bool = False) -> DataFrame:
     """``doc_id``, ``n_tokens`` and the ``token_ids`` of each whole text, by a ``.tiktoken`` rank file.
 
     Strings that look like special tokens are ordinary text. Null and empty texts have no ids.
+    ``round_trip`` adds what ``decode_documents`` would, without a second Python worker for each task.
     """
     tokens, pretokenizer = read_ranked_tokens(ranks_path), compile_pretokenizer()
     encoder = once_per_worker(docs.sparkSession, lambda: MatrixEncoder(tokens, pretokenizer))
 
     def encode(texts: pa.Array) -> dict:
         ids, offsets = encoder().encode(texts)
-        return {"n_tokens": np.diff(offsets), "token_ids": pack_rows(ids, offsets)}
+        columns = {"n_tokens": np.diff(offsets), "token_ids": pack_rows(ids, offsets)}
+        if round_trip:
+            columns["decoded"] = _decode(columns["token_ids"], encoder().tokens)
+        return columns
 
-    return map_texts(docs, encode, "n_tokens long, token_ids binary")
+    return map_texts(docs, encode, "n_tokens long, token_ids binary" + (", decoded binary" if round_trip else ""))
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str | Path) -> DataFrame:
@@ -50,19 +54,23 @@ def decode_documents(encoded: DataFrame, ranks_path: str | Path) -> DataFrame:
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "token_ids"):
-            ids, offsets = unpack_rows(batch["token_ids"], "<u4")
-            data, token_offsets = unpack_rows(tokens.take(ids))
-            yield batch.append_column("decoded", pack_rows(data, token_offsets[offsets]))
+            yield batch.append_column("decoded", _decode(batch["token_ids"], tokens))
 
     ids = encoded.select(doc_id(), F.coalesce("token_ids", F.lit(b"")).alias("token_ids"))
     return ids.mapInArrow(decode, "doc_id long, token_ids binary, decoded binary")
 
 
+def _decode(token_ids: pa.BinaryArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    ids, offsets = unpack_rows(token_ids, "<u4")
+    data, token_offsets = unpack_rows(tokens.take(ids))
+    return pack_rows(data, token_offsets[offsets])
+
+
 class MatrixEncoder:
     """Encodes batches of texts. A pair's rank is the id of the token that its bytes spell together."""
 
     def __init__(self, tokens: list[bytes], pretokenizer: Pretokenizer):
-        self._tokens, self._pretokenizer = pa.array(tokens, pa.binary()), pretokenizer
+        self.tokens, self._pretokenizer = pa.array(tokens, pa.binary()), pretokenizer
         self._ids = ids = {token: rank for rank, token in enumerate(tokens) if token}
         self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
         halves = ((token[:cut], token[cut:], rank) for token, rank in ids.items() for cut in range(1, len(token)))
@@ -82,7 +90,7 @@ class MatrixEncoder:
         starts, lengths = offsets[:-1], np.diff(offsets)
         # A piece's ids are written over the places of its bytes, and the rest stays padding.
         ids = np.full(len(data), _NONE, "<i4")
-        ids[starts] = pc.index_in(pieces, self._tokens).fill_null(_NONE).to_numpy()
+        ids[starts] = pc.index_in(pieces, self.tokens).fill_null(_NONE).to_numpy()
         is_compound = ids[starts] == _NONE
         buckets = np.searchsorted(BUCKET_WIDTHS, lengths)
         for bucket, width in enumerate(BUCKET_WIDTHS):

@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.byte_bpe import decode_documents, encode_documents
+from riskloom.llm.byte_bpe import encode_documents
 from riskloom.llm.decontamination import flag_contamination
 from riskloom.llm.documents import WORD
 from riskloom.llm.jaccard_join import JaccardJoin
@@ -22,7 +22,6 @@ from riskloom.llm.url_filter import UrlRule, filter_urls, label_pages_by_content
 from riskloom.llm.vocabulary import tokenizer_file
 from riskloom.sources.scratch import scratch_folder
 
-BYTE_BPE_RANKS = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 1024
 MIN_QUALITY_SCORE = 0.3
 END_OF_DOCUMENT = 1
@@ -93,10 +92,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_with_digests(docs: DataFrame) -> DataFrame:
     """Byte-level BPE ids, with digests of the ids and of what they decode to."""
-    ranks = tokenizer_file(BYTE_BPE_RANKS)
-    return decode_documents(encode_documents(docs, ranks), ranks).select(
+    return encode_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), round_trip=True).select(
         "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
