@@ -9,6 +9,7 @@ from riskloom.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 WORD = r"[^\x20\x09-\x0D]+"
+ROW_KEY = "struct<id: long, hash: long>"
 # Stands for a null id in a row key, where it sorts last.
 NO_ID = 2**63 - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -29,7 +30,8 @@ def ascii_lower(text: Column) -> Column:
 
 def row_key() -> Column:
     """A non-null identity that orders rows by id and tells apart texts with a null or shared id."""
-    return F.struct(F.coalesce(doc_id(), F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("hash")).alias("row_key")
+    # In the type that it has when read back, or a join would cast it and lose its partitioning.
+    return F.struct(F.coalesce(doc_id(), F.lit(NO_ID)), F.xxhash64("text")).cast(ROW_KEY).alias("row_key")
 
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame, once: bool = False) -> DataFrame:

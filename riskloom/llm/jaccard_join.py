@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import flatten, ranges
-from riskloom.llm.documents import NO_ID, materialize_and_free
+from riskloom.llm.documents import NO_ID, ROW_KEY, materialize_and_free
 from riskloom.llm.shingle_profiles import Similarity, shingle_profiles
 from riskloom.llm.tasks import BATCH_BYTES
 from riskloom.operators.components import connected_components
@@ -27,7 +27,7 @@ BLOCK_SETS = 512
 # A longer set takes the room of several in its block.
 _SHINGLES_PER_SET = 1024
 _WORDS_AT_ONCE = 2**18
-_ENDS = "one struct<id: long, hash: long>, other struct<id: long, hash: long>"
+_ENDS = f"one {ROW_KEY}, other {ROW_KEY}"
 
 
 @dataclass(frozen=True)

@@ -31,14 +31,14 @@ from riskloom.llm.arrays import (
     split_words,
     unpack_rows,
 )
-from riskloom.llm.documents import doc_id, row_key, whole_text
+from riskloom.llm.documents import ROW_KEY, doc_id, row_key, whole_text
 
 # What a row costs in a task besides its text.
 _ROW_BYTES = 64
 _MAX_FREQUENCY = 2**32 - 1
 _TALLIES = "bucket long, chunk long, tails binary, counts binary"
 _PROFILE = (
-    "doc_id long, row_key struct<id: long, hash: long>, size long, set_key binary, "
+    f"doc_id long, row_key {ROW_KEY}, size long, set_key binary, "
     "candidate struct<home: long, group_key: binary, n_indexed: long, prefix: array<long>, rest: array<long>>"
 )
 _ROW_KEY = pa.struct({"id": pa.int64(), "hash": pa.int64()})
