@@ -6,9 +6,11 @@ A ragged array is a flat array of values and ``offsets``: row ``i`` is ``offsets
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_SHORT_STRING_BYTES = 128
 _VACANT = -1
 
 
@@ -79,11 +81,16 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string, fed eight bytes at a time."""
+    """A 64-bit hash of each string. Short ones are fed eight bytes at a time, all together."""
     data, offsets = unpack_rows(strings)
+    lengths = np.diff(offsets)
+    hashes = lengths.astype(np.uint64) * GOLDEN
+    for row in np.flatnonzero(lengths > _SHORT_STRING_BYTES):
+        hashes[row] = xxhash.xxh3_64_intdigest(data[offsets[row] : offsets[row + 1]])
+
     eight_from = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
-    rows, at, left = np.arange(len(strings)), offsets[:-1], np.diff(offsets)
-    hashes = left.astype(np.uint64) * GOLDEN
+    rows = np.flatnonzero(lengths <= _SHORT_STRING_BYTES)
+    at, left = offsets[rows], lengths[rows]
     while len(rows):
         hashes[rows] = mix(hashes[rows] ^ (eight_from[at] & _LOW_BYTES[np.minimum(left, 8)]))
         longer = np.flatnonzero(left > 8)

@@ -26,6 +26,7 @@ def test_words_are_split_at_ascii_white_space_only():
 
 def test_string_hashes_depend_on_every_byte_and_on_nothing_else():
     strings = ["", "\0", "a", "a\0", "abcdefgh", "abcdefghi", "abcdefghj", "x" * 99 + "y", "x" * 100]
+    strings += ["x" * length + end for length in (127, 128, 5_000_000) for end in "xy"]
     hashes = hash_strings(pa.array(strings)).tolist()
     assert len(set(hashes)) == len(strings)
     assert hash_strings(pa.array(strings[::-1])).tolist() == hashes[::-1]
