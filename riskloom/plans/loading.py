@@ -16,7 +16,7 @@ from riskloom.operators.audit import REFERENCES, UNIQUE_COLUMNS
 from riskloom.operators.skew import join_summary
 from riskloom.sources.files import AnyPath, Location
 from riskloom.sources.scratch import materialize, scratch_scope
-from riskloom.sources.store import Store
+from riskloom.sources.store import Store, laid_out
 from riskloom.sources.tables import read_table
 
 _LOADED_FROM = "loaded_from"
@@ -28,7 +28,8 @@ def load_store(store: Store, source: AnyPath) -> None:
     """Fill an empty store from a folder of tables, and put the rejected rows, whole, in ``rejected_rows``.
 
     Everything appears in one commit, so a stop leaves no row without its parent. Loading the same
-    folder again changes nothing. Times stored without a zone are read as UTC.
+    folder again changes nothing. Times stored without a zone are read as UTC. Payments are filed by
+    event time, so that intake and dashboards read only the weeks they need.
     """
     source = str(Location(store.spark, source).absolute())
     if store.progress.get(_LOADED_FROM) == source:
@@ -45,6 +46,7 @@ def load_store(store: Store, source: AnyPath) -> None:
             judged |= zip(ready, run_together(store.spark, checks))
             order.done(*ready)
         accepted = {name: rows.where(F.isnull("fault")) for name, rows in judged.items()}
+        accepted["stored_transactions"] = laid_out("stored_transactions", accepted["stored_transactions"])
         rejected = (_as_rejected(name, rows) for name, rows in judged.items())
         quarantine = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rejected)
         store.commit(replace=accepted | {"rejected_rows": quarantine}, progress={_LOADED_FROM: source})

@@ -37,6 +37,18 @@ _LOOKUP_KEYS = {
     "request_results": ("transaction_id",),
     "first_lines": ("id",),
 }
+# The columns by whose ranges jobs read a table. Ids follow times, so that one busy instant can span files.
+_RANGE_KEYS = {
+    "stored_transactions": ("event_time", "id"),
+    "request_results": ("request_id",),
+    "command_results": ("command_id",),
+}
+
+
+def laid_out(name: str, rows: DataFrame) -> DataFrame:
+    """A table's rows dealt into files of even size, so that a reader of a range can skip most of them."""
+    keys = _RANGE_KEYS.get(name)
+    return rows.repartitionByRange(*keys) if keys else rows.hint("rebalance")
 
 
 def _whole_table(path: AnyPath) -> list[dict]:
@@ -121,7 +133,7 @@ class Store:
         """Fold all updates into their tables, so that readers no longer have to apply them."""
         updated = [name for name, parts in self._tables.items() if any(part["upsert"] for part in parts)]
         if updated:
-            self.commit(replace={name: self.read(name).hint("rebalance") for name in updated})
+            self.commit(replace={name: laid_out(name, self.read(name)) for name in updated})
 
     def commit(
         self,
@@ -197,7 +209,7 @@ class Store:
         if len(recent) < MERGE_WIDTH or len({part["generation"] for part in recent}) > 1:
             return parts
         merged = {
-            "path": self._write(name, self._read_parts(name, recent).hint("rebalance")),
+            "path": self._write(name, laid_out(name, self._read_parts(name, recent))),
             "upsert": any(part["upsert"] for part in recent),
             "generation": recent[0]["generation"] + 1,
         }

@@ -10,6 +10,11 @@ from riskloom.sources.store import CommitConflict
 from tests.builders import alert, column, decision, store_of, table
 
 
+def rows_read_by(collected) -> int:
+    scan = collected._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def test_a_failed_commit_changes_no_table(spark, tmp_path):
     store = store_of(spark, tmp_path)
     failing = table(spark, "alerts", [alert("a")]).withColumn("status", F.raise_error(F.lit("stopped")))
@@ -86,8 +91,7 @@ def test_a_small_lookup_scans_the_same_rows_however_much_the_store_holds(spark,
         wanted = KeyFilter(spark.sql("SELECT md5('5')"))
         found = store.read("stored_transactions").where(wanted.admits("id")).select("id")
         assert len(found.collect()) == 1
-        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-        return scan.metrics().apply("numOutputRows").value()
+        return rows_read_by(found)
 
     store, scanned = store_of(spark, tmp_path), []
     for first in range(0, 150_000, 50_000):
@@ -95,3 +99,19 @@ def test_a_small_lookup_scans_the_same_rows_however_much_the_store_holds(spark,
         store.commit(append={"stored_transactions": payments})
         scanned.append(rows_scanned())
     assert scanned[0] == scanned[-1] < 25_000
+
+
+@pytest.mark.parametrize("change", ["append", "upsert"])
+def test_merged_and_compacted_payments_are_filed_by_time(spark, configure, tmp_path, monkeypatch, change):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    monkeypatch.setattr(store_module, "MERGE_WIDTH", 2)
+    store = store_of(spark, tmp_path)
+    for first in range(2):
+        hours = spark.range(first, 16_000, 2)
+        payments = hours.selectExpr("md5(string(id)) AS id", "timestamp_seconds(3600 * id) AS event_time")
+        store.commit(**{change: {"stored_transactions": payments}})
+    store.compact()
+
+    last_month = store.read("stored_transactions").where("event_time >= timestamp_seconds(3600 * 15280)").select("id")
+    assert len(last_month.collect()) == 720 and store.read("stored_transactions").count() == 16_000
+    assert rows_read_by(last_month) < 4_000
