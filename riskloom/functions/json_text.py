@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.barrier import computed_once
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_UNLIMITED = dict.fromkeys(("maxNestingDepth", "maxNumLen"), str(2**31 - 1))
+_NO_LIMIT = str(2**31 - 1)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": _NO_LIMIT}
+_UNLIMITED = dict.fromkeys(("maxNestingDepth", "maxNumLen"), _NO_LIMIT)
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _TOKEN = rf"{_STRING}|[\w.+-]++|\S"
 # A nested value, a number that is long or has an exponent, or any number but the amount.

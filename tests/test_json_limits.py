@@ -1,4 +1,4 @@
-"""JSON that is valid but very deep or has awkward numbers. All of it, secrets included, is made up."""
+"""JSON that is valid but very deep, very long or has awkward numbers. All of it, secrets included, is made up."""
 
 from decimal import Decimal
 
@@ -57,3 +57,11 @@ def test_secrets_are_masked_at_any_depth(spark):
     redacted = redact_bodies(table(spark, "score_requests", requests(deep, *broken)))
     masked = nested(20_000, '{"a":null,"PIN":"[REDACTED]","b":[1.50,{}]}')
     assert column(redacted, "redacted_body", "request_id") == [masked, *[None] * len(broken)]
+
+
+def test_a_huge_string_is_judged_by_its_own_field(spark):
+    huge = "x" * 20_100_000
+    checked = validate_requests(table(spark, "score_requests", requests(body(region=huge))))
+    assert checked.select("errors").collect() == [(["region"],)]
+    scanned = scan_transaction_lines(table(spark, "snapshot_lines", lines(f'{{"id": "a", "region": "{huge}"}}')))
+    assert scanned.selectExpr("corrupt", "length(region)").collect() == [(False, len(huge))]
