@@ -6,13 +6,17 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from riskloom.llm.arrays import offsets_of, pack_rows, split_words, unpack_rows
 from riskloom.llm.tasks import WordMemo
 
 _WORDS_PER_CALL = 256
 _SEPARATOR = " \x01 "
+# The Latin, Greek and Cyrillic letters. Unicode normalization joins none of them to a neighbouring letter.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -36,6 +40,18 @@ def text_encoder(tokenizer: Tokenizer) -> Callable:
 
 def word_encoder(tokenizer: Tokenizer) -> Callable:
     """Like ``text_encoder``, but the tokenizer only sees the words that it has not met yet."""
+    memo = WordMemo(_with_letter_shortcut(tokenizer, _any_word_encoder(tokenizer)))
+
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, offsets = split_words(_detach_marks(texts))
+        ids, word_offsets = unpack_rows(memo(words), "<u4")
+        return ids, word_offsets[offsets]
+
+    return encode
+
+
+def _any_word_encoder(tokenizer: Tokenizer) -> Callable:
+    """A function from words to the packed ids of each."""
 
     def ids_of(text: str) -> list[int]:
         return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -59,14 +75,44 @@ def word_encoder(tokenizer: Tokenizer) -> Callable:
                 lengths.append(list(map(len, singly)))
         return pack_rows(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
 
-    memo = WordMemo(encode_words)
+    return encode_words
 
-    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, offsets = split_words(_detach_marks(texts))
-        ids, word_offsets = unpack_rows(memo(words), "<u4")
-        return ids, word_offsets[offsets]
 
-    return encode
+def _with_letter_shortcut(tokenizer: Tokenizer, encode_any: Callable) -> Callable:
+    """Like ``encode_any``, but words of nothing but letters go straight to the tokenizer's model.
+
+    Normalizing and splitting cost more than merging, and for such words they only respell each letter.
+    That takes a model that marks the ends of words; with any other, ``encode_any`` does all the work.
+    """
+    word_end, spellings = getattr(tokenizer.model, "end_of_word_suffix", None), _letter_spellings(tokenizer)
+    if not (word_end and spellings):
+        return encode_any
+    merger, letters = Tokenizer(tokenizer.model), "".join(map(chr, spellings))
+    merger.pre_tokenizer = WhitespaceSplit()
+    final_ids = np.array([number for token, number in merger.get_vocab().items() if token.endswith(word_end)])
+
+    def encode_letters(words: pa.BinaryArray) -> pa.BinaryArray:
+        calls = batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        merged = (merger.encode_batch_fast([" ".join(some).translate(spellings)])[0].ids for some in calls)
+        ids = np.fromiter(chain.from_iterable(merged), "<u4")
+        return pack_rows(ids, np.append(0, np.flatnonzero(np.isin(ids, final_ids)) + 1))
+
+    def encode_words(words: pa.BinaryArray) -> pa.BinaryArray:
+        plain = pc.match_substring_regex(words.cast(pa.string()), f"^[{letters}]+$").to_numpy(zero_copy_only=False)
+        both = pa.concat_arrays([encode_letters(words.filter(plain)), encode_any(words.filter(~plain))])
+        return both.take(np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1)
+
+    trial = pa.array([letters, *letters], pa.binary())
+    return encode_words if encode_letters(trial) == encode_any(trial) else encode_any
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """By code point, what the model is given for each letter at which no word is ever split."""
+    normalizer, splitter, added = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+    if normalizer is None or splitter is None or any(token.content.isalpha() for token in added.values()):
+        return {}
+    split = {letter: splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a")) for letter in _LETTERS}
+    return {ord(letter): pieces[0][0][1:-1] for letter, pieces in split.items() if len(pieces) == 1}
 
 
 def _detach_marks(texts: pa.Array) -> pa.Array:

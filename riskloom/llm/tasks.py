@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm.arrays import offsets_of, run_offsets
+from riskloom.llm.arrays import hash_strings, offsets_of, run_offsets
 from riskloom.llm.documents import doc_id, whole_text
 
 BATCH_BYTES = 4 * 2**20
@@ -49,24 +49,49 @@ def once_per_worker(spark: SparkSession, make: Callable) -> Callable:
 
 
 class WordMemo:
-    """A function of an array of words that computes each distinct word once, within a memory bound."""
+    """A function of an array of words that computes each distinct word once, within a memory bound.
+
+    Known words are found among their sorted hashes and then compared, so a collision changes no value.
+    """
 
     def __init__(self, compute: Callable[[pa.BinaryArray], pa.Array]):
         self._compute = compute
         self._words = pa.array([], pa.binary())
         self._values = compute(self._words)
+        # The last entry stands for no word and ends every search.
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.array([-1], np.int32)
 
     def lookup(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The values of distinct words, and each given word's place among them."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.cast(pa.binary())]).dictionary_encode()
-        values = pa.concat_arrays([self._values, self._compute(coded.dictionary[known:])])
-        self._words, self._values = coded.dictionary, values
-        # Frequent words are met early, so the latest are the ones to forget.
+        """The values of the distinct words, and each given word's place among them."""
+        coded = words.cast(pa.binary()).dictionary_encode()
+        places = self._find_or_add(coded.dictionary)
+        values = self._values.take(places)
+        self._forget_latest()
+        return values, coded.indices.to_numpy()
+
+    def _find_or_add(self, distinct: pa.BinaryArray) -> np.ndarray:
+        hashes, slots = hash_strings(distinct), np.empty(len(distinct), np.int64)
+        order = np.argsort(hashes)
+        slots[order] = np.searchsorted(self._hashes, hashes[order])
+        places = self._places[slots]
+        held = self._words.take(pa.array(places, mask=places < 0))
+        is_new = pc.not_equal(held, distinct).fill_null(True).to_numpy(zero_copy_only=False)
+
+        new, ascending = distinct.filter(is_new), order[is_new[order]]
+        places[is_new] = len(self._words) + np.arange(len(new))
+        self._values = pa.concat_arrays([self._values, self._compute(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        self._hashes = np.insert(self._hashes, slots[ascending], hashes[ascending])
+        self._places = np.insert(self._places, slots[ascending], places[ascending])
+        return places
+
+    def _forget_latest(self) -> None:
+        """Get back within the bound. Frequent words are met early, so the latest are the ones to forget."""
         while len(self._words) > _MEMO_WORDS or self._words.nbytes + self._values.nbytes > _MEMO_BYTES:
-            kept = len(self._words) * 7 // 8
-            self._words, self._values = self._words[:kept], self._values[:kept]
-        return values, coded.indices[known:].to_numpy()
+            count = len(self._words) * 7 // 8
+            kept = self._places < count
+            self._words, self._values = self._words[:count], self._values[:count]
+            self._hashes, self._places = self._hashes[kept], self._places[kept]
 
     def __call__(self, words: pa.Array) -> pa.Array:
         values, places = self.lookup(words)

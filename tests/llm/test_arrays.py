@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from riskloom.llm import tasks
 from riskloom.llm.arrays import KeyTable, hash_strings, pack_rows, row_sums, split_words, unpack_rows
@@ -49,3 +50,13 @@ def test_a_full_memo_forgets_words_but_stays_right(monkeypatch):
     memo, words = tasks.WordMemo(lengths), pa.array(["a", "bb", "a", "ccc", "dddd"])
     assert memo(words).to_pylist() == memo(words).to_pylist() == [1, 2, 1, 3, 4]
     assert computed == [b"a", b"bb", b"ccc", b"dddd", b"dddd"]
+
+
+@pytest.mark.parametrize("hash_of", [hash_strings, lambda words: ~(hash_strings(words) % np.uint64(3))])
+def test_a_memo_gives_each_word_its_own_value_even_if_hashes_collide(monkeypatch, hash_of):
+    monkeypatch.setattr(tasks, "_MEMO_WORDS", 40)
+    monkeypatch.setattr(tasks, "hash_strings", hash_of)
+    memo, draw = tasks.WordMemo(lambda words: words.cast(pa.string())), np.random.default_rng(0)
+    for size in (0, 1, 30, 0, 200, 5, 200):
+        words = pa.array(["w" * length for length in draw.integers(60, size=size)], pa.string())
+        assert memo(words) == words

@@ -1,12 +1,14 @@
 from itertools import accumulate, chain
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
+from riskloom.llm.batch_encoding import word_encoder
 from riskloom.llm.grammar import Grammar
 from riskloom.llm.token_store import TokenStore
 from riskloom.llm.vocabulary import tokenizer_file
@@ -32,6 +34,22 @@ def test_repeats_become_nested_rules(ids):
     assert grammar.rules.max() >= grammar.n_terminals
 
 
+@pytest.mark.parametrize("added", [[], ["ba"]])
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(added):
+    library = Tokenizer.from_file(str(WORD_BPE))
+    library.add_tokens(added)
+    encode = word_encoder(library)
+
+    @settings(max_examples=150, deadline=None, database=None)
+    @given(st.lists(st.text(st.sampled_from("abeΣİß .,'s\n") | st.characters(max_codepoint=0x52F)), min_size=1))
+    def agrees(texts):
+        ids, offsets = encode(pa.array(texts))
+        found = pa.ListArray.from_arrays(offsets, ids).to_pylist()
+        assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+    agrees()
+
+
 @pytest.mark.parametrize("path, by_word", [(WORD_BPE, True), (BYTE_BPE, False)])
 def test_the_stream_reads_back_in_id_order(spark, configure, tmp_path, path, by_word):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
